@@ -148,7 +148,7 @@ def decode_log(log: DataFrame, series: DataFrame) -> DataFrame:
         .when(bad_key, F.lit(BAD_KEY))
         .when(F.col("_bad_value"), F.lit(BAD_VALUE))
     )
-    return stage4.select(
+    judged = F.struct(
         *BASE_COLUMNS,
         "date_heure",
         "event_time",
@@ -156,6 +156,10 @@ def decode_log(log: DataFrame, series: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
     )
+    # Emitting the row through a generator ends the decoder's expression
+    # tree: filters on its output (status, measures, instants) stay above it
+    # instead of being rewritten into the parsing expressions below.
+    return stage4.select(F.inline(F.array(judged)))
 
 
 def _one_object(text: Column) -> Column:
