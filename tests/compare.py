@@ -60,10 +60,19 @@ def reference_rows(folder: str, name: str) -> pd.DataFrame:
     return con.execute(reference_sql.load(name)).fetchdf()
 
 
+def _dates_as_text(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    df = df.copy()
+    for c in columns:
+        df[c] = [None if v is None or (not isinstance(v, str) and pd.isna(v)) else pd.Timestamp(v).date().isoformat()
+                 for v in df[c]]
+    return df
+
+
 def assert_same(result, folder: str, name: str, rel: float = 1e-9) -> None:
     """The Spark DataFrame ``result`` holds the same multiset of rows as the SQL ``name``."""
-    got = result.toPandas()
-    want = reference_rows(folder, name)
+    date_cols = [f.name for f in result.schema.fields if f.dataType.typeName() == "date"]
+    got = _dates_as_text(result.toPandas(), date_cols)
+    want = _dates_as_text(reference_rows(folder, name), date_cols)
     columns = list(got.columns)
     assert sorted(columns) == sorted(want.columns), (columns, list(want.columns))
     g, w = _rows(got, columns), _rows(want, columns)

@@ -24,8 +24,14 @@ from wattline.schema import (
     SOURCES,
 )
 
-DAY = timeops.utc_day(F.col("event_time")).alias("day")
-MONTH = timeops.utc_month(F.col("event_time")).alias("month")
+
+
+def _day() -> Column:
+    return timeops.utc_day(F.col("event_time")).alias("day")
+
+
+def _month() -> Column:
+    return timeops.utc_month(F.col("event_time")).alias("month")
 
 
 def _sum0(c: Column) -> Column:
@@ -55,13 +61,14 @@ def _step_hours(df: DataFrame, series: DataFrame) -> DataFrame:
     return joined.withColumn("_step_min", step).withColumn("_step_h", step.cast("double") / 60.0)
 
 
-def production_mix(state: DataFrame, sources: list[str] | None = None, grain: Column = DAY) -> DataFrame:
+def production_mix(state: DataFrame, sources: list[str] | None = None, grain: Column | None = None) -> DataFrame:
     """Production per source and its share of the group's total, per area and day.
 
     Every source is listed for every (area, day) with rows; a source whose
     values are all null produces 0, and a zero total gives a null share.
     """
     sources = sources or SOURCES
+    grain = grain if grain is not None else _day()
     sums = state.groupBy("perimetre", grain).agg(*[_sum0(F.col(s)).alias(s) for s in sources])
     sums = sums.withColumn("_total", _add([F.col(s) for s in sources]))
     name = sums.columns[1]
@@ -80,7 +87,7 @@ def daily_production_mix(state: DataFrame, area: str = "national") -> DataFrame:
 def production_mix_detail(state: DataFrame) -> DataFrame:
     """Daily production by detailed type under its parent, with shares of the detailed total."""
     cols = [(parent, src, f"_d{i}") for i, (parent, src) in enumerate(DETAIL_SOURCES)]
-    sums = state.groupBy("perimetre", DAY).agg(*[_sum0(measure_number(src)).alias(a) for _, src, a in cols])
+    sums = state.groupBy("perimetre", _day()).agg(*[_sum0(measure_number(src)).alias(a) for _, src, a in cols])
     sums = sums.withColumn("_total", _add([F.col(a) for _, _, a in cols]))
     rows = F.array(
         *[
@@ -101,7 +108,7 @@ def consumption_vs_forecast(state: DataFrame) -> DataFrame:
     for suffix in ["j", "j1"]:
         err = c - F.col(f"prevision_{suffix}").cast("long")
         out += [F.avg(err).alias(f"bias_{suffix}"), F.avg(F.abs(err)).alias(f"mae_{suffix}")]
-    return state.groupBy("perimetre", DAY).agg(*out)
+    return state.groupBy("perimetre", _day()).agg(*out)
 
 
 def co2_emissions(state: DataFrame, series: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def co2_emissions(state: DataFrame, series: DataFrame) -> DataFrame:
     rows = _step_hours(state, series)
     tonnes = F.when(rate.isNotNull(), rate.cast("double") * production.cast("double") * F.col("_step_h") / 1000.0)
     return (
-        rows.groupBy("perimetre", DAY)
+        rows.groupBy("perimetre", _day())
         .agg(
             F.avg(rate).alias("avg_co2"),
             F.min(rate).alias("min_co2"),
@@ -147,7 +154,7 @@ def peak_demand_daily(state: DataFrame) -> DataFrame:
     best = F.max(F.struct(c.alias("mw"), (-F.unix_micros("event_time")).alias("neg")))
     return (
         state.where(c.isNotNull())
-        .groupBy("perimetre", DAY)
+        .groupBy("perimetre", _day())
         .agg(best.alias("_b"))
         .select("perimetre", "day", F.col("_b.mw").alias("peak_mw"), F.timestamp_micros(-F.col("_b.neg")).alias("peak_time"))
     )
@@ -159,7 +166,7 @@ def renewable_share_daily(state: DataFrame) -> DataFrame:
         return F.coalesce(F.col(s).cast("long"), F.lit(0))
 
     return (
-        state.groupBy("perimetre", DAY)
+        state.groupBy("perimetre", _day())
         .agg(
             F.sum(_add([zero(s) for s in RENEWABLES])).alias("renewable"),
             F.sum(_add([zero(s) for s in SOURCES])).alias("total"),
@@ -174,7 +181,7 @@ def net_exchange_by_border(state: DataFrame) -> DataFrame:
     for border, col in BORDERS:
         v = measure_number(col).cast("long")
         aggs += [F.sum(v).alias(f"_s_{border}"), F.count(v).alias(f"_n_{border}")]
-    sums = state.groupBy("perimetre", MONTH).agg(*aggs)
+    sums = state.groupBy("perimetre", _month()).agg(*aggs)
     rows = F.array(
         *[
             F.struct(F.lit(b).alias("border"), F.col(f"_s_{b}").alias("net_sum"), F.col(f"_n_{b}").alias("readings"))
@@ -186,7 +193,7 @@ def net_exchange_by_border(state: DataFrame) -> DataFrame:
 
 def storage_balance_daily(state: DataFrame) -> DataFrame:
     """Daily pumping and battery charge and discharge per area."""
-    return state.groupBy("perimetre", DAY).agg(
+    return state.groupBy("perimetre", _day()).agg(
         F.sum(F.col("pompage").cast("long")).alias("pumping"),
         F.sum(measure_number("stockage_batterie").cast("long")).alias("battery_charge"),
         F.sum(measure_number("destockage_batterie").cast("long")).alias("battery_discharge"),
@@ -197,7 +204,7 @@ def storage_balance_daily(state: DataFrame) -> DataFrame:
 def monthly_energy_by_source(state: DataFrame, series: DataFrame) -> DataFrame:
     """Monthly energy per source and area in MWh: power sums times the step in hours."""
     rows = _step_hours(state, series)
-    sums = rows.groupBy("perimetre", MONTH, "_step_h").agg(*[_sum0(F.col(s)).alias(s) for s in SOURCES])
+    sums = rows.groupBy("perimetre", _month(), "_step_h").agg(*[_sum0(F.col(s)).alias(s) for s in SOURCES])
     long = _unpivot(sums, ["perimetre", "month", "_step_h"], [(s, s) for s in SOURCES], ("source", "_mw"))
     return long.select("perimetre", "month", "source", (F.col("_mw").cast("double") * F.col("_step_h")).alias("energy_mwh"))
 
@@ -228,7 +235,7 @@ def local_day_summary(state: DataFrame, series: DataFrame) -> DataFrame:
 def series_rollup(state: DataFrame, series: DataFrame) -> DataFrame:
     """Monthly demand totals by area kind, area and month, with subtotals and a grand total."""
     rows = with_area(state, series).withColumn("kind", F.coalesce(F.col("_kind"), F.lit("unknown")))
-    rows = rows.select("kind", "perimetre", MONTH, F.col("consommation").cast("long").alias("c"))
+    rows = rows.select("kind", "perimetre", _month(), F.col("consommation").cast("long").alias("c"))
     grouped = rows.groupingSets(
         [["kind", "perimetre", "month"], ["kind", "month"], ["month"], []], "kind", "perimetre", "month"
     ).agg(F.sum("c").alias("demand_sum"), F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_g"))
@@ -329,7 +336,7 @@ def demand_quantiles_approx(state: DataFrame, accuracy: int = 10_000) -> DataFra
     q = F.percentile_approx(c, [0.05, 0.5, 0.95], accuracy)
     return (
         state.where(c.isNotNull())
-        .groupBy("perimetre", MONTH)
+        .groupBy("perimetre", _month())
         .agg(q.alias("_q"), F.count(F.lit(1)).alias("readings"))
         .select(
             "perimetre",

@@ -28,7 +28,9 @@ def load(name: str) -> str:
     """The complete SQL of ``name`` with its includes expanded into CTEs."""
     text = _raw(name)
     includes = _INCLUDE.findall(text)
-    body = _INCLUDE.sub("", text).strip().rstrip(";")
+    body = "\n".join(
+        line for line in _INCLUDE.sub("", text).splitlines() if not line.lstrip().startswith("--")
+    ).strip().rstrip(";")
     if not includes:
         return body
     ctes = ",\n".join(f"{inc} AS (\n{load(inc)}\n)" for inc in includes)
