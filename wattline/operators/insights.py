@@ -330,20 +330,24 @@ def missing_slot_report(state: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
-def demand_quantiles_approx(state: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 5th, 50th and 95th percentiles of demand per area and month (mergeable sketch)."""
+def demand_quantiles_approx(state: DataFrame, quantiles: tuple[float, ...] = (0.05, 0.5, 0.95)) -> DataFrame:
+    """5th, 50th and 95th percentile of demand per area and month, as values present in the group.
+
+    For each quantile ``q`` the result is the demand value whose rank (the
+    number of values at or below it) is nearest to ``q * n``.  The state
+    table holds one row per area and instant, so an (area, month) group is
+    bounded by the month's slot count; values are first collapsed to
+    distinct values with counts, then ranked by a running sum.
+    """
     c = F.col("consommation")
-    q = F.percentile_approx(c, [0.05, 0.5, 0.95], accuracy)
-    return (
-        state.where(c.isNotNull())
-        .groupBy("perimetre", _month())
-        .agg(q.alias("_q"), F.count(F.lit(1)).alias("readings"))
-        .select(
-            "perimetre",
-            "month",
-            F.col("_q")[0].cast("double").alias("p05"),
-            F.col("_q")[1].cast("double").alias("p50"),
-            F.col("_q")[2].cast("double").alias("p95"),
-            "readings",
-        )
-    )
+    month = _month()
+    counts = state.where(c.isNotNull()).groupBy("perimetre", month, c.alias("v")).agg(F.count(F.lit(1)).alias("_k"))
+    group = Window.partitionBy("perimetre", "month")
+    cume = F.sum("_k").over(group.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.select("perimetre", "month", "v", cume.alias("_cume"), F.sum("_k").over(group).alias("_n"))
+    names = ["p05", "p50", "p95"] if len(quantiles) == 3 else [f"p{int(q * 100):02d}" for q in quantiles]
+    picks = [
+        F.min_by("v", F.struct(F.abs(F.col("_cume") - F.lit(q) * F.col("_n")), F.col("v"))).cast("double").alias(n)
+        for q, n in zip(quantiles, names)
+    ]
+    return ranked.groupBy("perimetre", "month").agg(*picks, F.first("_n").alias("readings"))
