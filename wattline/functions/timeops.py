@@ -123,3 +123,8 @@ def settlement_cutoff(now: Column, zone: Column) -> Column:
 def in_hour_ending(ts: Column, cutoff: Column, width: str = "1 hour") -> Column:
     """``cutoff - width < ts <= cutoff``: open below, closed above, in elapsed time."""
     return (ts > cutoff - F.expr(f"INTERVAL {width}")) & (ts <= cutoff)
+
+
+def in_range(ts: Column, start: Column, end: Column) -> Column:
+    """``start < ts <= end``: the bounds of a records-API call."""
+    return (ts > start) & (ts <= end)
