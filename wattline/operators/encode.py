@@ -34,13 +34,14 @@ def encode_documents(decoded: DataFrame) -> DataFrame:
     )
 
 
-def index_documents(state: DataFrame) -> DataFrame:
+def index_documents(state: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One document per state row; its version is the winner's create time in microseconds."""
     return state.select(
         F.lit(INDEX_NAME).alias("index"),
         document_id().alias("id"),
         document_source().alias("source"),
         F.unix_micros("seq_ts").alias("version"),
+        *(keep or []),
     )
 
 
