@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 # Plain decimal or scientific notation, optional sign.
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same with surrounding blanks; Spark's numeric casts skip such blanks
+# themselves, so text matching this needs no separate trim.
+PADDED_NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+BLANK_TEXT = r"^\s*$"
 BLANKS = " \t\r\n"
 
 # How a bare NaN reads once a JSON document is parsed into text values.
@@ -35,14 +39,17 @@ def truncate_to_int(text: Column) -> Column:
 
 
 def int_from_text(text: Column) -> Column:
-    """Numeric text (blanks removed) truncated toward zero, else null."""
-    t = strip_blanks(text)
-    return F.when(t.rlike(NUMERIC_TEXT), truncate_to_int(t))
+    """Numeric text (surrounding blanks ignored) truncated toward zero, else null."""
+    return F.when(text.rlike(PADDED_NUMERIC_TEXT), truncate_to_int(text))
+
+
+def is_blank(text: Column) -> Column:
+    return text.rlike(BLANK_TEXT)
 
 
 def int_text_is_bad(text: Column) -> Column:
-    """True when non-empty text is not a finite number within the 32-bit range."""
-    return F.coalesce((strip_blanks(text) != F.lit("")) & int_from_text(text).isNull(), F.lit(False))
+    """True when non-blank text is not a finite number within the 32-bit range."""
+    return F.coalesce(~is_blank(text) & int_from_text(text).isNull(), F.lit(False))
 
 
 def json_text(raw: Column) -> Column:

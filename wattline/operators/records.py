@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wattline.functions import numbers, timeops
 from wattline.schema import (
@@ -25,6 +26,7 @@ from wattline.schema import (
 )
 
 MESSAGE_MAP = "map<string,string>"
+RECORD_TEXT = StructType([StructField(n, StringType(), True) for n in FIELD_NAMES])
 
 # Rejection reasons, in the order the checks apply.
 MALFORMED = "malformed"
@@ -76,25 +78,23 @@ def decode_log(log: DataFrame, series: DataFrame) -> DataFrame:
     ).select(
         "*",
         F.coalesce(F.is_valid_utf8("value_text"), F.lit(False)).alias("_utf8"),
-        F.from_json(F.col("value_text"), MESSAGE_MAP).alias("_m"),
+        F.from_json(F.col("value_text"), RECORD_TEXT).alias("_s"),
+        F.map_keys(F.from_json(F.col("value_text"), MESSAGE_MAP)).alias("_names"),
         F.when(F.instr("key_text", "|") > 0, F.substring_index("key_text", "|", 1)).alias("perimetre"),
     )
     parsed = with_area(parsed, series).drop("_step", "_kind")
-    m = F.col("_m")
+    rec = F.col("_s")
     known = F.array(*[F.lit(n) for n in FIELD_NAMES])
 
-    # Stage 1: raw member texts (bare NaN removed, integer texts trimmed).
-    raw = [
-        F.when(m[n] != F.lit(numbers.BARE_NAN), numbers.strip_blanks(m[n]) if k == "int" else m[n]).alias(
-            f"_r_{n}"
-        )
-        for n, k in RECORD_FIELDS
-    ]
+    # Stage 1: member texts as parsed (a bare NaN reads as null).  Fields
+    # come from a struct parse, which is much cheaper than map lookups; the
+    # map parse only supplies the member names.
+    raw = [F.when(rec[n] != F.lit(numbers.BARE_NAN), rec[n]).alias(f"_r_{n}") for n, _ in RECORD_FIELDS]
     stage1 = parsed.select(
         *BASE_COLUMNS,
         "_zone",
-        (~F.col("_utf8") | m.isNull() | ~_one_object(F.col("value_text"))).alias("_malformed"),
-        F.coalesce(F.size(F.array_except(F.map_keys(m), known)) > 0, F.lit(False)).alias("_unknown"),
+        (~F.col("_utf8") | F.col("_names").isNull() | ~_one_object(F.col("value_text"))).alias("_malformed"),
+        F.coalesce(F.size(F.array_except(F.col("_names"), known)) > 0, F.lit(False)).alias("_unknown"),
         *raw,
     )
 
@@ -102,7 +102,7 @@ def decode_log(log: DataFrame, series: DataFrame) -> DataFrame:
     label = F.col("_r_date_heure")
     values = [
         (
-            F.when(F.col(f"_r_{n}").rlike(numbers.NUMERIC_TEXT), numbers.truncate_to_int(F.col(f"_r_{n}")))
+            numbers.int_from_text(F.col(f"_r_{n}"))
             if k == "int"
             else F.col(f"_r_{n}")
         ).alias(n)

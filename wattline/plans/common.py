@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline import session
 from wattline.operators import changelog, records
-from wattline.sources.tables import read_series, read_table
+from wattline.sources.tables import read_series, read_table, spread
 
 
 def decoded_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every log row decoded and judged (see ``records.decode_log``)."""
     session.prepare(spark)
-    return records.decode_log(read_table(spark, folder, "grid_log"), read_series(spark, folder))
+    return records.decode_log(spread(read_table(spark, folder, "grid_log")), read_series(spark, folder))
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
