@@ -28,6 +28,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from wattline import session
 from wattline.operators import changelog, encode, records
 from wattline.schema import STATE_COLUMNS, STATE_SCHEMA
+from wattline.sources.tables import spread
 
 DAY = "day"
 STATE_TABLE_SCHEMA = StructType(list(STATE_SCHEMA.fields) + [StructField(DAY, DateType(), True)])
@@ -90,14 +91,13 @@ class IngestBatch:
         self.targets = targets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = records.decode_log(batch, self.series).persist()
+        decoded = records.decode_log(spread(batch), self.series).persist()
         try:
             self._quarantine(decoded, batch_id)
             merged = self._merge_state(decoded, batch_id)
-            if merged is not None:
-                self._index(merged)
-                for name, fn in self.targets.views.items():
-                    _overwrite_days(fn(merged.drop(DAY)), self.targets.view(name))
+            self._index(merged)
+            for name, fn in self.targets.views.items():
+                _overwrite_days(fn(merged.drop(DAY)), self.targets.view(name))
         finally:
             decoded.unpersist()
 
@@ -107,16 +107,17 @@ class IngestBatch:
             self.targets.quarantine
         )
 
-    def _merge_state(self, decoded: DataFrame, batch_id: int) -> DataFrame | None:
+    def _merge_state(self, decoded: DataFrame, batch_id: int) -> DataFrame:
         incoming = changelog.latest_per_key(records.decoded_messages(decoded)).withColumn(DAY, F.to_date("event_time"))
         touched = incoming.select(DAY).distinct()
         stored = read_state(self.spark, self.targets).join(touched, DAY, "left_semi")
         merged = changelog.merge_state(stored, incoming).withColumn(DAY, F.to_date("event_time"))
         staging = os.path.join(self.targets.staging, f"batch-{batch_id}")
-        merged.select(*STATE_COLUMNS, DAY).write.mode("overwrite").parquet(staging)
+        # Range partitioning by day keeps each task on few day folders, so a
+        # day is written as few files however many areas it holds.
+        ordered_days = merged.select(*STATE_COLUMNS, DAY).repartitionByRange(DAY, "perimetre", "event_time")
+        ordered_days.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
-        if staged.isEmpty():
-            return None
         _overwrite_days(staged, self.targets.state)
         return staged
 
