@@ -28,6 +28,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from wattline import session
 from wattline.operators import changelog, encode, records
 from wattline.schema import STATE_COLUMNS, STATE_SCHEMA
+from wattline.sinks.retry import RetryPolicy
 from wattline.sources.tables import spread
 
 DAY = "day"
@@ -85,17 +86,18 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
 class IngestBatch:
     """The ``foreachBatch`` function of the ingest stream."""
 
-    def __init__(self, spark: SparkSession, series: DataFrame, targets: IngestTargets):
+    def __init__(self, spark: SparkSession, series: DataFrame, targets: IngestTargets, retry: RetryPolicy | None = None):
         self.spark = spark
         self.series = series
         self.targets = targets
+        self.retry = retry or RetryPolicy()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = records.decode_log(spread(batch), self.series).persist()
         try:
             self._quarantine(decoded, batch_id)
             merged = self._merge_state(decoded, batch_id)
-            self._index(merged)
+            self.retry.run("index", batch_id, lambda: self._index(merged))
             for name, fn in self.targets.views.items():
                 _overwrite_days(fn(merged.drop(DAY)), self.targets.view(name))
         finally:
@@ -103,8 +105,13 @@ class IngestBatch:
 
     def _quarantine(self, decoded: DataFrame, batch_id: int) -> None:
         rows = records.quarantine_rows(decoded).withColumn("batch", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            self.targets.quarantine
+        self.retry.run(
+            "quarantine",
+            batch_id,
+            lambda: rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self.targets.quarantine),
         )
 
     def _merge_state(self, decoded: DataFrame, batch_id: int) -> DataFrame:
@@ -118,7 +125,7 @@ class IngestBatch:
         ordered_days = merged.select(*STATE_COLUMNS, DAY).repartitionByRange(DAY, "perimetre", "event_time")
         ordered_days.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
-        _overwrite_days(staged, self.targets.state)
+        self.retry.run("state", batch_id, lambda: _overwrite_days(staged, self.targets.state))
         return staged
 
     def _index(self, merged: DataFrame) -> None:
@@ -132,12 +139,15 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    retry: RetryPolicy | None = None,
 ) -> StreamingQuery:
     """Start the ingest: the state table is created first, then every micro-batch fans out to the sinks."""
     spark = stream.sparkSession
     session.prepare(spark)
     ensure_state_table(spark, targets)
-    writer = stream.writeStream.foreachBatch(IngestBatch(spark, series, targets)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(IngestBatch(spark, series, targets, retry)).option(
+        "checkpointLocation", checkpoint
+    )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
