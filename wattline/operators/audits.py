@@ -36,10 +36,15 @@ def ambiguous_label_audit(decoded: DataFrame, series: DataFrame) -> DataFrame:
     return rows.where(repeated).groupBy("perimetre", "date_heure").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def revision_history(decoded: DataFrame, log: DataFrame) -> DataFrame:
-    """Per area and instant: messages, distinct value texts, first and last publication and delay."""
-    values = log.select("topic", "partition", "offset", F.sha2(F.col("value"), 256).alias("_h"))
-    rows = decoded.join(values, ["topic", "partition", "offset"])
+def revision_history(decoded_log: DataFrame) -> DataFrame:
+    """Per area and instant: messages, distinct value texts, first and last publication and delay.
+
+    Works on the judged log rows, which still carry the raw value, so
+    distinct values are counted by digest without reading the log again.
+    """
+    rows = decoded_log.where(F.col("status") == "valid").withColumn(
+        "_h", F.sha2(F.col("value_text").cast("binary"), 256)
+    )
     return (
         rows.groupBy("perimetre", "event_time")
         .agg(
@@ -127,14 +132,15 @@ def distinct_instants_approx(decoded: DataFrame, k: int = 4096) -> DataFrame:
 
 def duplicate_message_report(log: DataFrame) -> DataFrame:
     """Messages repeated with identical key and value bytes, per topic and partition."""
+    hashed = log.select("topic", "partition", "key", F.sha2(F.col("value"), 256).alias("value_sha256"), "offset")
     return (
-        log.groupBy("topic", "partition", "key", "value")
+        hashed.groupBy("topic", "partition", "key", "value_sha256")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
         .where(F.col("copies") > 1)
         .select(
             "partition",
             F.col("key").cast("string").alias("key"),
-            F.sha2(F.col("value"), 256).alias("value_sha256"),
+            "value_sha256",
             "copies",
             "first_offset",
             "last_offset",

@@ -29,7 +29,7 @@ def ambiguous_label_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     """How often and over what period each reading was published or revised."""
-    return audits.revision_history(common.decoded_messages(spark, folder), _log(spark, folder))
+    return audits.revision_history(common.decoded_log(spark, folder))
 
 
 def revision_deltas(spark: SparkSession, folder: str) -> DataFrame:
