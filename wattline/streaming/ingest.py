@@ -115,8 +115,10 @@ class IngestBatch:
         )
 
     def _merge_state(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        incoming = changelog.latest_per_key(records.decoded_messages(decoded)).withColumn(DAY, F.to_date("event_time"))
-        touched = incoming.select(DAY).distinct()
+        # One aggregation over the stored rows of the touched days and every
+        # valid message of the batch: the greatest sequence per key wins.
+        incoming = changelog.with_seq(records.decoded_messages(decoded))
+        touched = incoming.select(F.to_date("event_time").alias(DAY)).distinct()
         stored = read_state(self.spark, self.targets).join(touched, DAY, "left_semi")
         merged = changelog.merge_state(stored, incoming).withColumn(DAY, F.to_date("event_time"))
         staging = os.path.join(self.targets.staging, f"batch-{batch_id}")
