@@ -57,13 +57,17 @@ def with_area(df: DataFrame, series: DataFrame, area_col: str = "perimetre") ->
     return joined.drop("_area").withColumn("_zone", timeops.zone_or_default(F.col("_zone")))
 
 
-def decode_log(log: DataFrame, series: DataFrame) -> DataFrame:
+def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFrame:
     """Every log row with its decoded record, ``status`` and ``reason``.
 
     Columns: topic, partition, offset, timestamp, key_text, value_text,
     perimetre, date_heure, event_time, the 36 measures, status, reason.
     Valid rows have every value; rejected rows keep their raw text.
 
+    A bare ``NaN`` reads as null (``nan="null"``), since zeros would distort
+    means; ``nan="zero"`` reads it the way a default JSON mapper does: 0 in
+    integer fields and the text ``NaN`` in text fields.
+
     The work is split into narrow projections (raw text, then values, then
     flags) so each field is trimmed and parsed once and the generated code
     of every stage stays small enough for whole-stage code generation.
@@ -89,7 +93,14 @@ def decode_log(log: DataFrame, series: DataFrame) -> DataFrame:
     # Stage 1: member texts as parsed (a bare NaN reads as null).  Fields
     # come from a struct parse, which is much cheaper than map lookups; the
     # map parse only supplies the member names.
-    raw = [F.when(rec[n] != F.lit(numbers.BARE_NAN), rec[n]).alias(f"_r_{n}") for n, _ in RECORD_FIELDS]
+    def member(name: str, kind: str) -> Column:
+        if nan == "zero" and name != "date_heure":
+            return F.when(rec[name] == F.lit(numbers.BARE_NAN), F.lit("0" if kind == "int" else "NaN")).otherwise(
+                rec[name]
+            )
+        return F.when(rec[name] != F.lit(numbers.BARE_NAN), rec[name])
+
+    raw = [member(n, k).alias(f"_r_{n}") for n, k in RECORD_FIELDS]
     stage1 = parsed.select(
         *BASE_COLUMNS,
         "_zone",
@@ -171,6 +182,19 @@ def _one_object(text: Column) -> Column:
 BASE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key_text", "value_text", "perimetre"]
 
 
+def validate(decoded: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Split judged rows into (valid, rejected); ``on_error="fail"`` stops the job at the first rejection."""
+    if on_error == "fail":
+        stop = F.when(
+            F.col("status") == "rejected", F.raise_error(F.concat(F.lit("rejected message: "), F.col("reason")))
+        )
+        # Once every row passes the check all rows are valid, so the check is
+        # the only filter; nothing can reorder it behind a status filter.
+        checked = decoded.where(stop.isNull())
+        return checked, checked.limit(0)
+    return valid(decoded), rejected(decoded)
+
+
 def valid(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == "valid")
 
