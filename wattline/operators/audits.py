@@ -39,7 +39,7 @@ def ambiguous_label_audit(decoded: DataFrame, series: DataFrame) -> DataFrame:
 def revision_history(decoded_log: DataFrame) -> DataFrame:
     """Per area and instant: messages, distinct value texts, first and last publication and delay.
 
-    Works on the judged log rows, which still carry the raw value, so
+    Works on the checked log rows, which still carry the raw value, so
     distinct values are counted by digest without reading the log again.
     """
     rows = decoded_log.where(F.col("status") == "valid").withColumn(

@@ -4,7 +4,7 @@ The model is a linear regression (Spark ML) of demand on the row's own
 forecasts: the same-day forecast (the day-ahead one where it is missing) and
 the day-ahead forecast, both known before the reading.  It is fitted only on
 training rows, saved, and loaded again for scoring, so scoring never sees
-the rows it is judged on.
+the rows it is measured on.
 """
 
 from __future__ import annotations

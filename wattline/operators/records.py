@@ -159,7 +159,7 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
         .when(bad_key, F.lit(BAD_KEY))
         .when(F.col("_bad_value"), F.lit(BAD_VALUE))
     )
-    judged = F.struct(
+    checked = F.struct(
         *BASE_COLUMNS,
         "date_heure",
         "event_time",
@@ -170,7 +170,7 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
     # Emitting the row through a generator ends the decoder's expression
     # tree: filters on its output (status, measures, instants) stay above it
     # instead of being rewritten into the parsing expressions below.
-    return stage4.select(F.inline(F.array(judged)))
+    return stage4.select(F.inline(F.array(checked)))
 
 
 def _one_object(text: Column) -> Column:
@@ -183,7 +183,7 @@ BASE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key_text", "value_
 
 
 def validate(decoded: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
-    """Split judged rows into (valid, rejected); ``on_error="fail"`` stops the job at the first rejection."""
+    """Split checked rows into (valid, rejected); ``on_error="fail"`` stops the job at the first rejection."""
     if on_error == "fail":
         stop = F.when(
             F.col("status") == "rejected", F.raise_error(F.concat(F.lit("rejected message: "), F.col("reason")))

@@ -10,7 +10,7 @@ from wattline.sources.tables import read_series, read_table, spread
 
 
 def decoded_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every log row decoded and judged (see ``records.decode_log``)."""
+    """Every log row decoded and checked (see ``records.decode_log``)."""
     session.prepare(spark)
     return records.decode_log(spread(read_table(spark, folder, "grid_log")), read_series(spark, folder))
 

@@ -1,4 +1,4 @@
-"""Jobs that decode, judge and deduplicate the message log."""
+"""Jobs that decode, check and deduplicate the message log."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from wattline.plans import common
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every log message judged valid or rejected, with the first failing check."""
+    """Every log message checked: valid or rejected, with the first failing check."""
     return records.validation_outcomes(common.decoded_log(spark, folder))
 
 

@@ -1,4 +1,4 @@
--- Every grid_log row decoded and judged: the record, its area and instant,
+-- Every grid_log row decoded and checked: the record, its area and instant,
 -- status ('valid' or 'rejected') and the first failing check as reason.
 -- Bare NaN reads as null; bare Infinity becomes text that no number check accepts.
 WITH src AS (
