@@ -172,7 +172,7 @@ WITH src AS (
   FROM texts
 ), timed AS (
   SELECT *, timezone('UTC', timezone(zone, wall)) AS guess FROM typed
-), judged AS (
+), checked AS (
   SELECT *,
     coalesce(at_utc,
       CASE WHEN timezone(zone, timezone('UTC', guess - INTERVAL 1 HOUR)) = wall THEN guess - INTERVAL 1 HOUR
@@ -259,4 +259,4 @@ SELECT topic, "partition", "offset", "timestamp", key_text, value_text, perimetr
   CASE WHEN malformed THEN 'malformed' WHEN unknown_field THEN 'unknown_field'
        WHEN perimetre IS NULL OR label IS NULL OR event_utc IS NULL THEN 'bad_key'
        WHEN bad_value THEN 'bad_value' END AS reason
-FROM judged
+FROM checked
