@@ -36,6 +36,7 @@ REPORTS = [
     "rolling_demand_24h",
     "detail_sum_mismatch",
     "missing_slot_report",
+    "co2_by_local_hour",
 ]
 
 

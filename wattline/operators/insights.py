@@ -351,3 +351,20 @@ def demand_quantiles_approx(state: DataFrame, quantiles: tuple[float, ...] = (0.
         for q, n in zip(quantiles, names)
     ]
     return ranked.groupBy("perimetre", "month").agg(*picks, F.first("_n").alias("readings"))
+
+
+def co2_by_local_hour(state: DataFrame, series: DataFrame) -> DataFrame:
+    """CO2 rate by hour of the area's local clock: when demand is served with the least carbon.
+
+    One row per (area, local hour) with readings carrying a rate: readings,
+    mean, minimum and maximum of ``taux_co2``.
+    """
+    rate = F.col("taux_co2")
+    rows = with_area(state.where(rate.isNotNull()), series)
+    hour = F.hour(timeops.local_wall_time(F.col("event_time"), F.col("_zone"))).alias("local_hour")
+    return rows.groupBy("perimetre", hour).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(rate).alias("avg_co2"),
+        F.min(rate).alias("min_co2"),
+        F.max(rate).alias("max_co2"),
+    )

@@ -96,3 +96,8 @@ def missing_slot_report(spark: SparkSession, folder: str) -> DataFrame:
 def demand_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate demand percentiles per area and month."""
     return insights.demand_quantiles_approx(common.state_rows(spark, folder))
+
+
+def co2_by_local_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 rate by local hour of day, per area."""
+    return insights.co2_by_local_hour(common.state_rows(spark, folder), common.series(spark, folder))
