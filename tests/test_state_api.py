@@ -75,3 +75,16 @@ def test_catch_up_hours_neither_overlap_nor_gap(spark, medium):
     first = api_jobs.hourly_catch_up(spark, medium, now="2024-07-01T00:59:00Z").count()
     rest = api_jobs.hourly_catch_up(spark, medium, since="2024-06-30T23:00:00Z").count()
     assert first + rest == whole
+
+
+def test_hourly_publisher_resumes_without_repeats(spark, medium):
+    import os
+
+    from wattline import session
+
+    target = os.path.join(session.new_work_dir(spark, "hourly-test"), "published")
+    api_jobs.publish_hourly(spark, medium, target, now="2024-07-01T00:59:00Z")
+    api_jobs.publish_hourly(spark, medium, target, now="2024-07-01T00:59:00Z")
+    stored = api_jobs.publish_hourly(spark, medium, target, now=api_jobs.CATCH_UP_NOW)
+    expected = api_jobs.hourly_catch_up(spark, medium)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0

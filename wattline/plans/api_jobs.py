@@ -77,3 +77,28 @@ def combine_feeds(spark: SparkSession, folder: str) -> DataFrame:
     )
     hourly = hourly_catch_up(spark, folder)
     return changelog.combine_feeds(("backfill", backfill), ("hourly", hourly))
+
+
+HOURS_DDL = "perimetre STRING, event_time TIMESTAMP, key STRING, value STRING, hour TIMESTAMP"
+
+
+def publish_hourly(spark: SparkSession, folder: str, target: str, now: str, first_since: str = CATCH_UP_SINCE) -> DataFrame:
+    """Publish every settled hour after the last one already in ``target``; return what is stored.
+
+    Messages are stored partitioned by their hour and each run overwrites
+    only the hours it publishes, so a run repeated after a stop rewrites the
+    same hours instead of adding copies.  The next run starts after the
+    latest stored hour, so missed hours are fetched on the following run.
+    """
+    session.prepare(spark)
+    spark.createDataFrame([], HOURS_DDL).write.mode("ignore").partitionBy("hour").parquet(target)
+    stored = spark.read.schema(HOURS_DDL).parquet(target)
+    last = stored.agg(F.max("hour")).first()[0]
+    since = F.lit(last).cast("timestamp") if last is not None else _t(first_since)
+    cutoff = responses.hour_floor_cutoff(_t(now))
+    fresh = responses.increment_messages(_responses(spark, folder), common.series(spark, folder), since, cutoff)
+    hour = F.timestamp_seconds(F.ceil(F.unix_seconds("event_time") / F.lit(3600)) * 3600)
+    fresh.withColumn("hour", hour).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "hour"
+    ).parquet(target)
+    return spark.read.schema(HOURS_DDL).parquet(target).drop("hour")
