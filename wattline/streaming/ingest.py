@@ -115,25 +115,47 @@ class IngestBatch:
         )
 
     def _merge_state(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        # One aggregation over the stored rows of the touched days and every
-        # valid message of the batch: the greatest sequence per key wins.
         incoming = changelog.with_seq(records.decoded_messages(decoded))
-        touched = incoming.select(F.to_date("event_time").alias(DAY)).distinct()
-        stored = read_state(self.spark, self.targets).join(touched, DAY, "left_semi")
-        merged = changelog.merge_state(stored, incoming).withColumn(DAY, F.to_date("event_time"))
         staging = os.path.join(self.targets.staging, f"batch-{batch_id}")
-        # Range partitioning by day keeps each task on few day folders, so a
-        # day is written as few files however many areas it holds.
-        ordered_days = merged.select(*STATE_COLUMNS, DAY).repartitionByRange(DAY, "perimetre", "event_time")
-        ordered_days.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
-        self.retry.run("state", batch_id, lambda: _overwrite_days(staged, self.targets.state))
-        return staged
+        return merge_into_state(
+            self.spark,
+            self.targets.state,
+            incoming,
+            staging,
+            write=lambda staged: self.retry.run("state", batch_id, lambda: _overwrite_days(staged, self.targets.state)),
+        )
 
     def _index(self, merged: DataFrame) -> None:
         _overwrite_days(encode.index_documents(merged, keep=[DAY]), self.targets.index)
 
 
+def merge_into_state(
+    spark: SparkSession,
+    state_path: str,
+    incoming: DataFrame,
+    staging: str,
+    write: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Merge state-shaped rows into the day-partitioned state table at ``state_path``.
+
+    One aggregation over the stored rows of the touched days and the
+    incoming rows keeps the greatest sequence per key.  The result is staged
+    first and then overwrites only the touched day partitions, so a retry
+    converges on the same table and untouched days are never rewritten.
+    """
+    touched = incoming.select(F.to_date("event_time").alias(DAY)).distinct()
+    stored = spark.read.schema(STATE_TABLE_SCHEMA).parquet(state_path).join(touched, DAY, "left_semi")
+    merged = changelog.merge_state(stored, incoming).withColumn(DAY, F.to_date("event_time"))
+    # Range partitioning by day keeps each task on few day folders, so a
+    # day is written as few files however many areas it holds.
+    merged.select(*STATE_COLUMNS, DAY).repartitionByRange(DAY, "perimetre", "event_time").write.mode(
+        "overwrite"
+    ).parquet(staging)
+    staged = spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
+    (write or (lambda df: _overwrite_days(df, state_path)))(staged)
+    return staged
+
+
 def start_ingest(
     stream: DataFrame,
     series: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline import session
 from wattline.operators import changelog, records
-from wattline.schema import STATE_COLUMNS, STATE_SCHEMA
+from wattline.schema import STATE_COLUMNS
 from wattline.sources.message_log import read_message_stream
 from wattline.streaming import ingest
 
@@ -47,19 +47,16 @@ def stream_latest(spark: SparkSession, source: str, series: DataFrame, table: st
 
     No record is ever too late: the aggregation keeps one row per key in its
     state store and emits updated keys each micro-batch, which are merged
-    into ``table`` by sequence.  State grows with the number of keys.
+    into the day-partitioned ``table`` by sequence, rewriting only the days
+    a batch touches.  The aggregation's state grows with the number of keys.
     """
     session.prepare(spark)
     decoded = records.decoded_messages(records.decode_log(read_message_stream(spark, source, max_files_per_trigger=2), series))
     latest = changelog.latest_per_key(decoded)
-    spark.createDataFrame([], STATE_SCHEMA).write.mode("ignore").parquet(table)
+    spark.createDataFrame([], ingest.STATE_TABLE_SCHEMA).write.mode("ignore").partitionBy(ingest.DAY).parquet(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(STATE_SCHEMA).parquet(table)
-        merged = changelog.merge_state(stored, batch)
-        staging = f"{table}-staging-{batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.schema(STATE_SCHEMA).parquet(staging).write.mode("overwrite").parquet(table)
+        ingest.merge_into_state(spark, table, batch, f"{table}-staging/batch-{batch_id}")
 
     q = (
         latest.writeStream.outputMode("update")
@@ -69,7 +66,7 @@ def stream_latest(spark: SparkSession, source: str, series: DataFrame, table: st
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(STATE_SCHEMA).parquet(table).select(*STATE_COLUMNS)
+    return spark.read.schema(ingest.STATE_TABLE_SCHEMA).parquet(table).select(*STATE_COLUMNS)
 
 
 def quarantine_counts(spark: SparkSession, source: str, series: DataFrame, table: str, checkpoint: str) -> DataFrame:
