@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import byte_pairs, language, mixing, quality_rules, rule_ensemble, sharding, statistics, top_scores, toxicity
+from wattline.llm import byte_pairs, language, mixing, quality_rules, repeated_passages, rule_ensemble, sharding, similarity_join, statistics, top_scores, toxicity
 from wattline.llm.common import crc_fold, documents, materialize, text_of, words_of
 from wattline.sources.tables import read_table
 
@@ -52,6 +52,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out, "lang_pred", F.col("lang_score").alias("score"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to."""
+    return similarity_join.similar_groups(documents(spark, folder).select("doc_id", "text")).drop("text")
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text loses when passages of 200 bytes that occur twice are removed."""
+    cut = repeated_passages.remove_repeats(documents(spark, folder).select("doc_id", "text"))
+    n_bytes = F.octet_length(text_of().cast("binary")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def certified_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the base rules and the cutoffs certified on the labels."""
     docs = documents(spark, folder).select("doc_id", "text")
