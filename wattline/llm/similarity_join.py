@@ -8,7 +8,8 @@ those it has beyond what can differ.  With both sides doing so, a similar pair
 still meets in one segment.  Small sets index every element on its own, which
 is what segments with one-element neighbourhoods come down to there.
 
-Documents that meet are compared exactly, first each with the smallest key of
+Documents that meet must also agree on how many elements lie in each of 256
+parts of the universe, up to what may differ.  The rest are compared exactly, first each with the smallest key of
 its segment's group, then those that are still in different components, so
 that a large group of copies costs one comparison a member.
 """
@@ -16,26 +17,32 @@ that a large group of copies costs one comparison a member.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wattline.llm.common import SPACES, broadcast_if_small, materialize
+from wattline.llm.common import broadcast_if_small, materialize, with_batch_columns
 
 WORDS = 5
 SMALL_SET = 64
 SEGMENTS_PER_ELEMENT = 0.95
+CELLS = 256
 DOCUMENTS_PER_BUCKET = 2_000
-_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _normal(text: Column) -> Column:
-    """Lower-case A-Z and one blank between words; null for a text without words."""
-    lower = F.translate(F.btrim(text, F.lit(SPACES)), _LETTERS, _LETTERS.lower())
-    return F.nullif(F.regexp_replace(lower, r"[\x20\x09-\x0D]+", " "), F.lit(""))
+def _normal(text: str | None) -> bytes:
+    """The words with A-Z in lower case and one blank between them.  Bytes split and change case by ASCII only."""
+    return b" ".join((text or "").encode("utf-8", "replace").lower().split())
+
+
+def _keys(texts: list[bytes]) -> pa.Array:
+    """A 128-bit digest of each word sequence; null without words."""
+    return pa.array([md5(t).digest() if t else None for t in texts], pa.binary())
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -45,19 +52,19 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, offsets): the sorted distinct n-gram hashes of each normalised text.
 
     A text with fewer words than an n-gram has one hash, of all of them.
     """
-    data = np.frombuffer(" ".join([*texts, ""]).encode("utf-8", "replace"), np.uint8)
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     ends = np.flatnonzero(data == 32)
     starts = np.concatenate([[0], ends[:-1] + 1])
     lengths = ends - starts
     place = np.arange(len(data)) - np.repeat(starts, lengths + 1)
     powers = np.cumprod(np.full(int(lengths.max(initial=0)) + 1, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
     words = _mix(np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * powers[place], starts))
-    counts = np.array([t.count(" ") + 1 for t in texts])
+    counts = np.array([t.count(b" ") + 1 for t in texts])
     first = np.cumsum(counts) - counts
     grams = np.maximum(counts - WORDS + 1, 1)
     owner = np.repeat(np.arange(len(texts)), grams)
@@ -108,8 +115,11 @@ def _index(buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.frombuffer(b"".join(batch.column(0).to_pylist()), "V16")
-            hashes, offsets = shingles(batch.column(1).to_pylist())
+            texts = [t for t in map(_normal, batch.column("text").to_pylist()) if t]
+            if not texts:
+                continue
+            keys = np.frombuffer(b"".join(_keys(texts).to_pylist()), "V16")
+            hashes, offsets = shingles(texts)
             sizes = np.diff(offsets)
             owner = np.repeat(np.arange(len(sizes)), sizes)
             band = np.frexp(sizes)[1] - 1
@@ -125,6 +135,8 @@ def _index(buckets: int):
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             home = keys.view("<u8").reshape(-1, 2)[:, 0] % np.uint64(buckets)
+            cells = np.bincount(owner * CELLS + (hashes >> np.uint64(56)).astype(np.int64), minlength=len(sizes) * CELLS)
+            cells = np.minimum(cells, 255).astype(np.uint8).reshape(-1, CELLS)
             rows = []
             for b in range(buckets):
                 part, here = order[cuts[b] : cuts[b + 1]], np.flatnonzero(home == b)
@@ -132,10 +144,10 @@ def _index(buckets: int):
                 if len(part) or len(here):
                     rows.append(
                         (b, signature[part].tobytes(), local.astype(np.uint16).tobytes(), keys[used].tobytes(),
-                         keys[here].tobytes(), sizes[here].astype(np.int32).tobytes())
+                         keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), cells[here].tobytes())
                     )
-            names = ["bucket", "signatures", "local", "keys", "counted", "sizes"]
-            kinds = [pa.int32(), *[pa.binary()] * 5]
+            names = ["bucket", "signatures", "local", "keys", "counted", "sizes", "cells"]
+            kinds = [pa.int32(), *[pa.binary()] * 6]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return run
@@ -157,12 +169,14 @@ def _meet(table: pa.Table) -> pa.Table:
     groups = {which[a:b].tobytes() for a, b in zip(starts, ends) if b - a > 1}
     members = [[key[i].tobytes() for i in np.frombuffer(g, which.dtype)] for g in sorted(groups)]
     counted, at = _distinct(np.concatenate(read("counted", "V16")))
-    sizes = np.zeros(len(counted), np.int64)
+    sizes, cells = np.zeros(len(counted), np.int64), np.zeros((len(counted), CELLS), np.uint8)
     sizes[at] = np.concatenate(read("sizes", np.int32))
+    cells[at] = np.concatenate(read("cells", np.uint8)).reshape(-1, CELLS)
     return pa.table(
         {
             "members": pa.array([*members, *[[k.tobytes()] for k in counted]], pa.list_(pa.binary())),
             "n_shingles": pa.array([*[None] * len(members), *sizes.tolist()], pa.int64()),
+            "cells": pa.array([*[None] * len(members), *[c.tobytes() for c in cells]], pa.binary()),
         }
     )
 
@@ -185,18 +199,29 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose counts by cell differ by no more than similar sets of their sizes can."""
+    for batch in batches:
+        cells = [np.frombuffer(b"".join(batch.column(f"cells_{x}").to_pylist()), np.uint8).reshape(-1, CELLS) for x in "ab"]
+        apart = np.abs(cells[0].astype(np.int16) - cells[1]).sum(1)
+        sizes = sum(batch.column(f"n_{x}").to_numpy() for x in "ab")
+        yield batch.select(["a", "b"]).filter(pa.array(7 * apart <= sizes))
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, offsets = shingles(batch.column(1).to_pylist())
+        hashes, offsets = shingles([_normal(t) for t in batch.column("text").to_pylist()])
         packed = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["key", "set"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "set"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, counted: DataFrame) -> DataFrame:
     """Those of the (a, b) pairs of keys that are similar, by their whole sets."""
-    pairs = materialize(pairs.distinct(), "candidate-pairs")
+    outline = lambda x: counted.select(*[F.col(c).alias(n) for c, n in (("key", x), ("n_shingles", f"n_{x}"), ("cells", f"cells_{x}"))])
+    near = pairs.distinct().join(outline("a"), "a").join(outline("b"), "b").mapInArrow(_close, "a binary, b binary")
+    pairs = materialize(near, "candidate-pairs")
     needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-keys")
-    chosen = texts.join(broadcast_if_small(needed), "key", "left_semi").groupBy("key").agg(F.any_value("normal").alias("normal"))
+    chosen = texts.join(broadcast_if_small(needed), "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
     sets = materialize(chosen.mapInArrow(_sets, "key binary, set binary"), "candidate-sets")
     side = lambda name: sets.select(F.col("key").alias(name), F.col("set").alias(f"set_{name}"))
     return materialize(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a binary, b binary"), "links")
@@ -230,34 +255,39 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     or empty text, or one without words, has 0 and stays alone.
     """
     keep = [c for c in docs.columns if c not in ("n_shingles", "component_id")]
-    normal = _normal(F.col("text"))
-    texts = docs.select("doc_id", normal.alias("normal")).where("normal IS NOT NULL")
-    texts = texts.withColumn("key", F.unhex(F.md5("normal")))
+    keyed = _with_key(docs.select(*keep), "_key")
+    texts = _with_key(docs.select("text"), "key")
     buckets = 1 + docs.count() // DOCUMENTS_PER_BUCKET
-    index = texts.select("key", "normal").mapInArrow(
-        _index(buckets), "bucket int, signatures binary, local binary, keys binary, counted binary, sizes binary"
+    index = docs.select("text").mapInArrow(
+        _index(buckets), "bucket int, signatures binary, local binary, keys binary, counted binary, sizes binary, cells binary"
     )
-    met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<binary>, n_shingles long"), "shared-segments")
+    met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<binary>, n_shingles long, cells binary"), "shared-segments")
     groups = met.where("n_shingles IS NULL").select("members")
+    counted = met.where("n_shingles IS NOT NULL").select(F.col("members")[0].alias("key"), "n_shingles", "cells")
     first = F.array_min("members")
     stars = groups.select(first.alias("a"), F.explode("members").alias("b")).where("a != b")
-    links = _verified(stars, texts)
+    links = _verified(stars, texts, counted)
     labels = components(links)
     apart = _apart(groups, labels).join(stars.distinct(), ["a", "b"], "left_anti")
-    links = links.union(_verified(apart, texts))
+    links = links.union(_verified(apart, texts, counted))
     labels = components(links)
-    ids = texts.groupBy("key").agg(F.min("doc_id").alias("_least"))
-    known = ids.join(met.where("n_shingles IS NOT NULL").select(F.col("members")[0].alias("key"), "n_shingles"), "key")
+    ids = keyed.select("doc_id", F.col("_key").alias("key")).groupBy("key").agg(F.min("doc_id").alias("_least"))
+    known = ids.join(counted.drop("cells"), "key")
     known = known.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     known = materialize(known, "set-sizes")
     least = known.groupBy("label").agg(F.min("_least").alias("_component"))
     by_key = known.join(least, "label").select(F.col("key").alias("_key"), F.col("n_shingles").alias("_n"), "_component")
-    joined = docs.select(*keep, F.unhex(F.md5(normal)).alias("_key")).join(by_key, "_key", "left")
+    joined = keyed.join(by_key, "_key", "left")
     return joined.select(
         *keep, F.coalesce("_n", F.lit(0)).alias("n_shingles"), F.coalesce("_component", "doc_id").alias("component_id")
     )
 
 
+def _with_key(docs: DataFrame, name: str) -> DataFrame:
+    field = T.StructField(name, T.BinaryType())
+    return with_batch_columns(docs, [field], lambda b: [_keys([_normal(t) for t in b.column("text").to_pylist()])])
+
+
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs (a < b) of one group that are in different components so far."""
     rows = groups.distinct().withColumn("g", F.xxhash64("members")).select("g", F.explode("members").alias("key"))
