@@ -59,6 +59,10 @@ def test_bare_nan_reads_as_null_or_zero(spark):
         ("a|x", "", "malformed"),
         ("a|x", "null", "malformed"),
         ("a|x", "[1]", "malformed"),
+        ("a|x", '{"consommation": 1}{"consommation": 2}', "malformed"),
+        ("a|x", '{"consommation": 1} trailing }', "malformed"),
+        ("a|x", '{"consommation": 1}]', "malformed"),
+        ("a|x", '{"consommation": 1}] {"consommation": 2}', "malformed"),
         ("a|x", '{"date_heure": "2024-01-15 10:00:00+01:00", "consommation": 1', "malformed"),
         ("a|x", json.dumps(_record(nature="live")), "unknown_field"),
         (None, json.dumps(_record()), "bad_key"),

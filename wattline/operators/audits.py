@@ -108,32 +108,14 @@ def lateness_quantiles_approx(decoded: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def distinct_instants_approx(decoded: DataFrame, k: int = 4096, buckets: int = 64) -> DataFrame:
-    """Approximate distinct instants per area with a bottom-k (KMV) sketch.
-
-    Each instant is hashed to 64 bits; per area only the ``k`` smallest
-    distinct hashes are kept.  The k smallest of an area are among the k
-    smallest of each of its hash buckets, so the selection runs per (area,
-    bucket) first and then per area over at most ``buckets * k`` candidates:
-    no task ever holds a large area's whole hash set.  Fewer than ``k``
-    distinct hashes means the count is exact; otherwise the estimate
-    ``(k - 1) / h_k`` (``h_k`` the k-th smallest hash scaled to [0, 1)) has a
-    relative standard error of about ``1/sqrt(k)``.
+def distinct_instants_approx(decoded: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate distinct instants per area with a theta sketch of ``2**log_size`` entries.
+
+    Sketches are built before the shuffle and merged after it.  Counts below
+    the sketch size are exact; above, the relative standard error is about 1%.
     """
-    from pyspark.sql import Window
-
-    h = F.xxhash64("event_time")
-    hashed = decoded.select("perimetre", h.alias("_h"), F.pmod(h, F.lit(buckets)).alias("_b")).distinct()
-    per_bucket = Window.partitionBy("perimetre", "_b").orderBy("_h")
-    candidates = hashed.withColumn("_r", F.row_number().over(per_bucket)).where(F.col("_r") <= k).drop("_r")
-    per_area = Window.partitionBy("perimetre").orderBy("_h")
-    smallest = candidates.withColumn("_r", F.row_number().over(per_area)).where(F.col("_r") <= k)
-    sketch = smallest.groupBy("perimetre").agg(F.count(F.lit(1)).alias("_n"), F.max("_h").alias("_max"))
-    unit = (F.col("_max").cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
-    estimate = F.round(F.lit(float(k - 1)) / unit).cast("long")
-    return sketch.select(
-        "perimetre", F.when(F.col("_n") < k, F.col("_n")).otherwise(estimate).alias("distinct_instants")
-    )
+    sketch = F.theta_sketch_agg(F.unix_micros("event_time"), F.lit(log_size))
+    return decoded.groupBy("perimetre").agg(F.theta_sketch_estimate(sketch).cast("long").alias("distinct_instants"))
 
 
 def duplicate_message_report(log: DataFrame) -> DataFrame:

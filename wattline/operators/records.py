@@ -174,9 +174,15 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
 
 
 def _one_object(text: Column) -> Column:
-    """Text that starts with ``{`` and ends with ``}``; the parser alone ignores trailing content."""
+    """Text that is one JSON object and nothing else.
+
+    The parser stops after the first object and ignores the rest.  Put into an
+    array before an empty object, anything but one object gives another number
+    of elements than two.
+    """
     t = numbers.strip_blanks(text)
-    return F.coalesce(t.startswith("{") & t.endswith("}"), F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), t, F.lit(",{}]")), "array<struct<date_heure:string>>")
+    return F.coalesce(t.startswith("{") & t.endswith("}") & (F.size(elements) == 2), F.lit(False))
 
 
 BASE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key_text", "value_text", "perimetre"]

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline import session
 from wattline.operators import changelog, records
-from wattline.sources.tables import read_series, read_table, spread
+from wattline.sources.tables import read_series, read_table
 
 
 def decoded_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every log row decoded and checked (see ``records.decode_log``)."""
     session.prepare(spark)
-    return records.decode_log(spread(read_table(spark, folder, "grid_log")), read_series(spark, folder))
+    return records.decode_log(read_table(spark, folder, "grid_log"), read_series(spark, folder))
 
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +24,13 @@ def state_rows(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.latest_per_key(decoded_messages(spark, folder))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared work folder and return what it holds."""
+    path = session.new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def series(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     return read_series(spark, folder)

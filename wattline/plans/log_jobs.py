@@ -16,8 +16,8 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected messages with raw key and value text and their reason."""
-    return records.quarantine_rows(common.decoded_log(spark, folder))
+    """Write the rejected messages with raw key and value text and their reason; return the table."""
+    return common.written(records.quarantine_rows(common.decoded_log(spark, folder)), "quarantine")
 
 
 def parse_event_time(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline import session
 from wattline.functions import timeops
 from wattline.operators import changelog, encode, records
 from wattline.plans import common
+from wattline.streaming import ingest
 
 INCREMENT_CUTOFF = "2024-03-31T02:00:00Z"
 MERGE_SPLIT = "2024-07-01T00:00:00Z"
@@ -24,8 +26,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents the index holds: one per area and instant, versioned by arrival."""
-    return encode.index_documents(common.state_rows(spark, folder))
+    """Write the index, one document per area and instant with its newest version; return the table."""
+    return common.written(encode.index_documents(common.state_rows(spark, folder)), "index")
 
 
 def format_local_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +50,12 @@ def filter_increment(spark: SparkSession, folder: str, cutoff: str = INCREMENT_C
 
 
 def upsert_state_table(spark: SparkSession, folder: str, split: str = MERGE_SPLIT) -> DataFrame:
-    """State before ``split`` merged with every later message: the state of the whole log."""
+    """Write the state before ``split``, merge every later message into that table and read it back."""
     decoded = common.decoded_messages(spark, folder)
     before = F.col("timestamp") < F.to_timestamp(F.lit(split))
-    target = changelog.latest_per_key(decoded.where(before))
-    batch = changelog.with_seq(decoded.where(~before))
-    return changelog.merge_state(target, batch)
+    root = session.new_work_dir(spark, "upsert")
+    targets = ingest.IngestTargets(root)
+    ingest.ensure_state_table(spark, targets)
+    for name, part in (("earlier", decoded.where(before)), ("later", decoded.where(~before))):
+        ingest.merge_into_state(spark, targets.state, changelog.with_seq(part), f"{targets.staging}/{name}")
+    return ingest.state_view(spark, targets)

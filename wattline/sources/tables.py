@@ -19,16 +19,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_series(spark: SparkSession, folder: str) -> DataFrame:
     """The area catalogue: one row per ``perimetre`` with its zone and reading step."""
     return read_table(spark, folder, "grid_series")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when its files give fewer splits than the cluster has cores.
-
-    A large table already has more splits than cores and is returned as it
-    is; a small one (a few row groups) would otherwise leave cores idle
-    during a CPU-heavy parse.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

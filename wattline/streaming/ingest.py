@@ -29,7 +29,6 @@ from wattline import session
 from wattline.operators import changelog, encode, records
 from wattline.schema import STATE_COLUMNS, STATE_SCHEMA
 from wattline.sinks.retry import RetryPolicy
-from wattline.sources.tables import spread
 
 DAY = "day"
 STATE_TABLE_SCHEMA = StructType(list(STATE_SCHEMA.fields) + [StructField(DAY, DateType(), True)])
@@ -76,7 +75,9 @@ def read_state(spark: SparkSession, targets: IngestTargets) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, targets: IngestTargets) -> DataFrame:
-    return spark.read.schema(QUARANTINE_DDL).parquet(targets.quarantine)
+    """Rejected messages, each once, however the batches that stored them were cut."""
+    stored = spark.read.schema(QUARANTINE_DDL).parquet(targets.quarantine)
+    return stored.dropDuplicates(["topic", "partition", "offset"])
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
@@ -93,13 +94,18 @@ class IngestBatch:
         self.retry = retry or RetryPolicy()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = records.decode_log(spread(batch), self.series).persist()
+        decoded = records.decode_log(batch, self.series).persist()
         try:
             self._quarantine(decoded, batch_id)
-            merged = self._merge_state(decoded, batch_id)
+            staging = self._staging(batch_id)
+            resumed = session.path_exists(self.spark, f"{staging}/_SUCCESS")
+            merged = self._merge_state(decoded, batch_id, staging)
             self.retry.run("index", batch_id, lambda: self._index(merged))
             for name, fn in self.targets.views.items():
-                _overwrite_days(fn(merged.drop(DAY)), self.targets.view(name))
+                write = lambda fn=fn, name=name: _overwrite_days(fn(merged.drop(DAY)), self.targets.view(name))
+                self.retry.run(name, batch_id, write)
+            if not resumed:
+                session.remove_own(self.spark, staging)
         finally:
             decoded.unpersist()
 
@@ -114,9 +120,13 @@ class IngestBatch:
             .parquet(self.targets.quarantine),
         )
 
-    def _merge_state(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+    def _staging(self, batch_id: int) -> str:
+        """The batch's own folder; a replay is another query and so never finds an old one."""
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+        return os.path.join(self.targets.staging, f"{query}-{batch_id}")
+
+    def _merge_state(self, decoded: DataFrame, batch_id: int, staging: str) -> DataFrame:
         incoming = changelog.with_seq(records.decoded_messages(decoded))
-        staging = os.path.join(self.targets.staging, f"batch-{batch_id}")
         return merge_into_state(
             self.spark,
             self.targets.state,
@@ -142,7 +152,16 @@ def merge_into_state(
     incoming rows keeps the greatest sequence per key.  The result is staged
     first and then overwrites only the touched day partitions, so a retry
     converges on the same table and untouched days are never rewritten.
+
+    A complete staged copy means that a former attempt of the same batch may
+    have stopped while it replaced those days.  The copy is then written
+    again as it is, since days missing from the table can't be merged.
     """
+    write = write or (lambda df: _overwrite_days(df, state_path))
+    if session.path_exists(spark, f"{staging}/_SUCCESS"):
+        staged = spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
+        write(staged)
+        return staged
     touched = incoming.select(F.to_date("event_time").alias(DAY)).distinct()
     stored = spark.read.schema(STATE_TABLE_SCHEMA).parquet(state_path).join(touched, DAY, "left_semi")
     merged = changelog.merge_state(stored, incoming).withColumn(DAY, F.to_date("event_time"))
@@ -152,7 +171,7 @@ def merge_into_state(
         "overwrite"
     ).parquet(staging)
     staged = spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
-    (write or (lambda df: _overwrite_days(df, state_path)))(staged)
+    write(staged)
     return staged
 
 

@@ -42,7 +42,9 @@ def copy_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
     return spark.read.parquet(target)
 
 
-def stream_latest(spark: SparkSession, source: str, series: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def stream_latest(
+    spark: SparkSession, source: str, series: DataFrame, table: str, checkpoint: str, **options
+) -> DataFrame:
     """Latest row per (perimetre, event_time) as a streaming aggregation with no watermark.
 
     No record is ever too late: the aggregation keeps one row per key in its
@@ -51,7 +53,7 @@ def stream_latest(spark: SparkSession, source: str, series: DataFrame, table: st
     a batch touches.  The aggregation's state grows with the number of keys.
     """
     session.prepare(spark)
-    decoded = records.decoded_messages(records.decode_log(read_message_stream(spark, source, max_files_per_trigger=2), series))
+    decoded = records.decoded_messages(records.decode_log(read_message_stream(spark, source, **options), series))
     latest = changelog.latest_per_key(decoded)
     spark.createDataFrame([], ingest.STATE_TABLE_SCHEMA).write.mode("ignore").partitionBy(ingest.DAY).parquet(table)
 
@@ -69,10 +71,12 @@ def stream_latest(spark: SparkSession, source: str, series: DataFrame, table: st
     return spark.read.schema(ingest.STATE_TABLE_SCHEMA).parquet(table).select(*STATE_COLUMNS)
 
 
-def quarantine_counts(spark: SparkSession, source: str, series: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def quarantine_counts(
+    spark: SparkSession, source: str, series: DataFrame, table: str, checkpoint: str, **options
+) -> DataFrame:
     """Rejected messages per day of arrival and reason, counted exactly once by a checkpointed aggregation."""
     session.prepare(spark)
-    decoded = records.decode_log(read_message_stream(spark, source, max_files_per_trigger=2), series)
+    decoded = records.decode_log(read_message_stream(spark, source, **options), series)
     counts = (
         records.rejected(decoded)
         .groupBy(F.to_date("timestamp").alias("day"), "reason")
