@@ -48,19 +48,21 @@ class Layer(NamedTuple):
         new += candidate
         return new, update, reset, candidate, carried[2 * n :]
 
-    def states(self, windows: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    def states(self, windows: np.ndarray, used: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """The outputs of every step; outside the ``used`` bytes the state stays zero."""
         out = [(np.zeros((self.recurrent.shape[1], windows.shape[1]), np.float32),)]
-        for x in windows:
-            out.append(self.step(x, out[-1][0]))
+        for x, inside in zip(windows, used):
+            new, *rest = self.step(x, out[-1][0])
+            out.append((new * inside, *rest))
         return out
 
-    def slopes(self, windows: np.ndarray, states: list, wanted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def slopes(self, windows: np.ndarray, used: np.ndarray, states: list, wanted: list) -> tuple[np.ndarray, np.ndarray]:
         """Gradients of the two arrays, given those of each step's output, latest step first."""
         flow, n = 0.0, self.recurrent.shape[1]
         recurrent, given = np.zeros_like(self.recurrent), []
         for t in range(len(windows) - 1, -1, -1):
             before, (_, update, reset, candidate, carried) = states[t][0], states[t + 1]
-            flow = flow + wanted[t]
+            flow = (flow + wanted[t]) * used[t]
             d_candidate = flow * (1 - update) * (1 - candidate**2)
             d_update = flow * (before - candidate) * update * (1 - update)
             d_reset = d_candidate * carried * reset * (1 - reset)
@@ -103,7 +105,7 @@ class LanguageModel(NamedTuple):
                 ahead[t] = h = self.forwards.step(part[t], h)[0]
             summed = np.zeros((len(self.languages), part.shape[1]), np.float32)
             for t in range(STEPS - 1, -1, -1):
-                back = self.backwards.step(part[t], back)[0]
+                back = self.backwards.step(part[t], back)[0] * (t < size)
                 summed += self.position_odds(ahead[t], back) * (t < size)
             for k, row in enumerate(summed):
                 total[k] += np.bincount(owner[at : at + WINDOWS_AT_ONCE], row, minlength=len(texts))
@@ -157,8 +159,9 @@ def fit(
 
 def _slopes(model: LanguageModel, windows: np.ndarray, lengths: np.ndarray, target: np.ndarray) -> list[np.ndarray]:
     """Gradient of the mean cross-entropy over all bytes in use."""
+    inside = (np.arange(STEPS)[:, None] < lengths).astype(np.float32)
     mirrored = windows[::-1]
-    ahead, back = model.forwards.states(windows), model.backwards.states(mirrored)
+    ahead, back = model.forwards.states(windows, inside), model.backwards.states(mirrored, inside[::-1])
     truth = (np.arange(len(model.languages))[:, None] == target).astype(np.float32)
     output, to_ahead, to_back = np.zeros_like(model.output), [], []
     used = max(1, int(lengths.sum()))
@@ -169,8 +172,8 @@ def _slopes(model: LanguageModel, windows: np.ndarray, lengths: np.ndarray, targ
         into = model.output[:, :-1].T @ error
         to_ahead.append(into[:UNITS])
         to_back.append(into[UNITS:])
-    forwards = model.forwards.slopes(windows, ahead, to_ahead)
-    backwards = model.backwards.slopes(mirrored, back, to_back[::-1])
+    forwards = model.forwards.slopes(windows, inside, ahead, to_ahead)
+    backwards = model.backwards.slopes(mirrored, inside[::-1], back, to_back[::-1])
     return [*forwards, *backwards, output]
 
 
