@@ -3,9 +3,11 @@
 Two such sets of sizes a and b differ in (a + b) / 7 elements at most.  The
 universe of hashes is cut into segments, more for larger sets, so that sets
 that similar must agree on whole segments (pigeonhole).  A document indexes a
-hash of each of its segments and may leave out some, the costliest: half of
-those it has beyond what can differ.  With both sides doing so, a similar pair
-still meets in one segment.  Small sets index every element on its own, which
+hash of some of its segments, the cheapest: one more than can differ.  The cost
+of a segment is how often its rarest n-gram occurs in all documents, so every
+document ranks equal segments alike and a similar pair still meets in the
+cheapest one it shares.  A passage that many otherwise different documents
+share stays out of the index.  Small sets index elements on their own, which
 is what segments with one-element neighbourhoods come down to there.
 
 Documents that meet must also agree on how many elements lie in each of 256
@@ -31,6 +33,8 @@ WORDS = 5
 SMALL_SET = 64
 SEGMENTS_PER_ELEMENT = 0.95
 CELLS = 256
+COST_CELLS = 1 << 18
+COST_PARTS = 64
 DOCUMENTS_PER_BUCKET = 2_000
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -52,8 +56,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, offsets): the sorted distinct n-gram hashes of each normalised text.
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, place of its text) of every n-gram of the normalised texts, repeats included.
 
     A text with fewer words than an n-gram has one hash, of all of them.
     """
@@ -74,7 +78,12 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for k in range(WORDS):
         inside = at + k < last
         hashes += np.where(inside, words[np.minimum(at + k, len(words) - 1)], np.uint64(k)) * _ODD[k]
-    hashes = _mix(hashes)
+    return _mix(hashes), owner
+
+
+def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, offsets): the sorted distinct n-gram hashes of each normalised text."""
+    hashes, owner = _grams(texts)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
@@ -82,40 +91,80 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.concatenate([[0], np.cumsum(np.bincount(owner[new], minlength=len(texts)))])
 
 
-def _segments(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, owner) of each non-empty segment under the scheme of ``band`` (one for each set).
+def _cost_cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COST_CELLS)).astype(np.int64)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many n-grams of a task's texts fall in each cost cell, as rows of (part, counts)."""
+    counts = np.zeros(COST_CELLS, np.int64)
+    for batch in batches:
+        texts = [t for t in map(_normal, batch.column("text").to_pylist()) if t]
+        if texts:
+            counts += np.bincount(_cost_cell(_grams(texts)[0]), minlength=COST_CELLS)
+    parts = [c.tobytes() for c in np.split(counts, COST_PARTS)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(COST_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the counts of each part, a batch at a time."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["part", "counts"]
+    )
+
+
+def _costs(docs: DataFrame) -> np.ndarray:
+    """Occurrences of n-grams in all documents by cost cell; its size is fixed."""
+    schema = "part int, counts binary"
+    parts = docs.select("text").mapInArrow(_tally, schema).repartition("part").mapInArrow(_add_up, schema).collect()
+    costs = np.zeros((COST_PARTS, COST_CELLS // COST_PARTS), np.int64)
+    for part, counts in parts:
+        costs[part] = np.frombuffer(counts, np.int64)
+    return costs.ravel()
+
+
+def _segments(hashes: np.ndarray, owner: np.ndarray, band: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(signature, owner, cost) of each non-empty segment under the scheme of ``band`` (one for each set).
 
     A segment is a range of hashes, so the sorted elements of a set lie
     segment by segment.
     """
+    cost = costs[_cost_cell(hashes)]
     count = np.where(1 << band < SMALL_SET, 1 << 31, (SEGMENTS_PER_ELEMENT * (1 << band)).astype(np.int64) + 1)[owner]
     segment = (hashes >> np.uint64(32)) * count.astype(np.uint64) >> np.uint64(32)
     new = np.ones(len(hashes), bool)
     new[1:] = (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])
     single = np.flatnonzero(new)
     if not len(single):
-        return hashes, owner
+        return hashes, owner, cost
     scheme = _ODD[band[owner[single]] % 64]
-    return _mix(np.add.reduceat(_mix(hashes + np.uint64(1)), single) * scheme + segment[single]), owner[single]
+    signature = _mix(np.add.reduceat(_mix(hashes + np.uint64(1)), single) * scheme + segment[single])
+    return signature, owner[single], np.minimum.reduceat(cost, single)
 
 
-def _thin(signatures: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which signatures to keep: each set leaves out its most frequent ones as far as the pigeonhole allows."""
-    _, which, seen = np.unique(signatures, return_inverse=True, return_counts=True)
+def _cheapest(signatures: np.ndarray, owner: np.ndarray, cost: np.ndarray, sizes: np.ndarray, band: np.ndarray) -> np.ndarray:
+    """Which signatures to keep: of each set the cheapest, one more than a similar set of the scheme can lack."""
     held = np.bincount(owner, minlength=len(sizes))
-    largest_partner = sizes * 4 // 3
-    spare = np.maximum((held - (sizes + largest_partner) // 7 - 1) // 2, 0)
-    order = np.lexsort((signatures, -seen[which], owner))
+    largest_partner = np.minimum(sizes * 4 // 3, (2 << band) - 1)
+    needed = (sizes + largest_partner) // 7 + 1
+    order = np.lexsort((signatures, cost, owner))
     place = np.arange(len(order)) - np.repeat(np.cumsum(held) - held, held)
-    return order[place >= spare[owner[order]]]
+    return order[place < needed[owner[order]]]
 
 
-def _index(buckets: int):
-    """Signatures of each batch, packed by bucket, so that a row carries thousands of them."""
+def _index(buckets: int, costs: np.ndarray):
+    """Signatures of each batch, packed by bucket, so that a row carries thousands of them.
+
+    Texts with equal words count once in a batch.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t for t in map(_normal, batch.column("text").to_pylist()) if t]
+            texts = list(dict.fromkeys(t for t in map(_normal, batch.column("text").to_pylist()) if t))
             if not texts:
                 continue
             keys = np.frombuffer(b"".join(_keys(texts).to_pylist()), "V16")
@@ -127,8 +176,8 @@ def _index(buckets: int):
             upper = sizes * 4 >= 3 << (band + 1)
             for scheme, member in ((band, np.ones(len(sizes), bool)), (band + 1, upper)):
                 mine = member[owner]
-                signature, of = _segments(hashes[mine], owner[mine], sizes, scheme)
-                keep = _thin(signature, of, sizes)
+                signature, of, cost = _segments(hashes[mine], owner[mine], scheme, costs)
+                keep = _cheapest(signature, of, cost, sizes, scheme)
                 kept.append((signature[keep], of[keep]))
             signature, of = (np.concatenate(x) for x in zip(*kept))
             bucket = (signature % np.uint64(buckets)).astype(np.int64)
@@ -259,7 +308,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = _with_key(docs.select("text"), "key")
     buckets = 1 + docs.count() // DOCUMENTS_PER_BUCKET
     index = docs.select("text").mapInArrow(
-        _index(buckets), "bucket int, signatures binary, local binary, keys binary, counted binary, sizes binary, cells binary"
+        _index(buckets, _costs(docs)), "bucket int, signatures binary, local binary, keys binary, counted binary, sizes binary, cells binary"
     )
     met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<binary>, n_shingles long, cells binary"), "shared-segments")
     groups = met.where("n_shingles IS NULL").select("members")
