@@ -1,19 +1,20 @@
 """Groups of documents whose sets of word n-grams have a Jaccard similarity of 0.75 or more.
 
-Two such sets of sizes a and b differ in (a + b) / 7 elements at most.  The
-universe of hashes is cut into segments, more for larger sets, so that sets
-that similar must agree on whole segments (pigeonhole).  A document indexes a
-hash of some of its segments, the cheapest: one more than can differ.  The cost
-of a segment is how often its rarest n-gram occurs in all documents, so every
-document ranks equal segments alike and a similar pair still meets in the
-cheapest one it shares.  A passage that many otherwise different documents
-share stays out of the index.  Small sets index elements on their own, which
-is what segments with one-element neighbourhoods come down to there.
+Two such sets of sizes a and b share 3 (a + b) / 7 elements at least.  The
+universe of hashes is cut into segments, so fine that each holds one element
+of a set, and sets that similar must agree on whole segments (pigeonhole).  A
+document indexes a quarter of its segments, the cheapest.  The cost of a
+segment is how often its n-gram occurs in all documents, so every document
+ranks segments alike and a similar pair meets in the cheapest one it shares.
+That one lies in the cheapest seventh of the smaller set: where nobody holds a
+segment so early, nobody can be similar.  So a passage that many otherwise
+different documents share brings no pairs.
 
 Documents that meet must also agree on how many elements lie in each of 256
-parts of the universe, up to what may differ.  The rest are compared exactly, first each with the smallest key of
-its segment's group, then those that are still in different components, so
-that a large group of copies costs one comparison a member.
+parts of the universe, up to what may differ.  The rest are compared exactly,
+first each with the centre of its segment's group, the member that meets most
+others, then those that are still in different components, so that a large
+group of copies costs a few comparisons a member.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ from pyspark.sql import types as T
 from wattline.llm.common import broadcast_if_small, materialize, with_batch_columns
 
 WORDS = 5
-SMALL_SET = 64
-SEGMENTS_PER_ELEMENT = 0.95
 CELLS = 256
 COST_CELLS = 1 << 18
 COST_PARTS = 64
+MEMBER = pa.struct([("key", pa.binary()), ("n", pa.int64()), ("early", pa.bool_())])
 DOCUMENTS_PER_BUCKET = 2_000
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -127,37 +127,16 @@ def _costs(docs: DataFrame) -> np.ndarray:
     return costs.ravel()
 
 
-def _segments(hashes: np.ndarray, owner: np.ndarray, band: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(signature, owner, cost) of each non-empty segment under the scheme of ``band`` (one for each set).
-
-    A segment is a range of hashes, so the sorted elements of a set lie
-    segment by segment.
-    """
-    cost = costs[_cost_cell(hashes)]
-    count = np.where(1 << band < SMALL_SET, 1 << 31, (SEGMENTS_PER_ELEMENT * (1 << band)).astype(np.int64) + 1)[owner]
-    segment = (hashes >> np.uint64(32)) * count.astype(np.uint64) >> np.uint64(32)
-    new = np.ones(len(hashes), bool)
-    new[1:] = (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])
-    single = np.flatnonzero(new)
-    if not len(single):
-        return hashes, owner, cost
-    scheme = _ODD[band[owner[single]] % 64]
-    signature = _mix(np.add.reduceat(_mix(hashes + np.uint64(1)), single) * scheme + segment[single])
-    return signature, owner[single], np.minimum.reduceat(cost, single)
-
-
-def _cheapest(signatures: np.ndarray, owner: np.ndarray, cost: np.ndarray, sizes: np.ndarray, band: np.ndarray) -> np.ndarray:
-    """Which signatures to keep: of each set the cheapest, one more than a similar set of the scheme can lack."""
-    held = np.bincount(owner, minlength=len(sizes))
-    largest_partner = np.minimum(sizes * 4 // 3, (2 << band) - 1)
-    needed = (sizes + largest_partner) // 7 + 1
-    order = np.lexsort((signatures, cost, owner))
-    place = np.arange(len(order)) - np.repeat(np.cumsum(held) - held, held)
-    return order[place < needed[owner[order]]]
+def _cheapest(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(which elements to index, whether each is early enough for the smaller set of a similar pair)."""
+    order = np.lexsort((hashes, costs[_cost_cell(hashes)], owner))
+    place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    kept = 4 * place <= sizes[owner]
+    return order[kept], (7 * place <= sizes[owner])[kept]
 
 
 def _index(buckets: int, costs: np.ndarray):
-    """Signatures of each batch, packed by bucket, so that a row carries thousands of them.
+    """The indexed segments of each batch, packed by bucket, so that a row carries thousands of them.
 
     Texts with equal words count once in a batch.
     """
@@ -171,15 +150,8 @@ def _index(buckets: int, costs: np.ndarray):
             hashes, offsets = shingles(texts)
             sizes = np.diff(offsets)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            band = np.frexp(sizes)[1] - 1
-            kept = []
-            upper = sizes * 4 >= 3 << (band + 1)
-            for scheme, member in ((band, np.ones(len(sizes), bool)), (band + 1, upper)):
-                mine = member[owner]
-                signature, of, cost = _segments(hashes[mine], owner[mine], scheme, costs)
-                keep = _cheapest(signature, of, cost, sizes, scheme)
-                kept.append((signature[keep], of[keep]))
-            signature, of = (np.concatenate(x) for x in zip(*kept))
+            kept, early = _cheapest(hashes, owner, sizes, costs)
+            signature, of = hashes[kept], owner[kept]
             bucket = (signature % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -192,38 +164,56 @@ def _index(buckets: int, costs: np.ndarray):
                 used, local = np.unique(of[part], return_inverse=True)
                 if len(part) or len(here):
                     rows.append(
-                        (b, signature[part].tobytes(), local.astype(np.uint16).tobytes(), keys[used].tobytes(),
+                        (b, signature[part].tobytes(), local.astype(np.uint16).tobytes(), early[part].tobytes(),
+                         keys[used].tobytes(), sizes[used].astype(np.int32).tobytes(),
                          keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), cells[here].tobytes())
                     )
-            names = ["bucket", "signatures", "local", "keys", "counted", "sizes", "cells"]
-            kinds = [pa.int32(), *[pa.binary()] * 6]
+            names = ["bucket", "signatures", "local", "early", "keys", "lengths", "counted", "sizes", "cells"]
+            kinds = [pa.int32(), *[pa.binary()] * 8]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return run
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Of one bucket: the distinct groups of keys that share a signature, and the size of each counted set."""
+    """Of one bucket: the distinct groups of keys that share a segment, each with its centre, and the size of each counted set.
+
+    A group in which no one holds the segment early has no similar pair.
+    """
     read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
     local, keys = read("local", np.uint16), read("keys", "V16")
-    signature = np.concatenate(read("signatures", np.uint64))
-    key, which = _distinct(np.concatenate([k[i] for k, i in zip(keys, local)]))
+    key, found = _distinct(np.concatenate(keys))
+    length = np.zeros(len(key), np.int64)
+    length[found] = np.concatenate(read("lengths", np.int32))
+    first = np.cumsum([0, *map(len, keys)])
+    which = found[np.concatenate([i + f for i, f in zip(local, first)]).astype(np.int64)]
+    signature, early = np.concatenate(read("signatures", np.uint64)), np.concatenate(read("early", bool))
     order = np.lexsort((which, signature))
-    signature, which = signature[order], which[order]
+    signature, which, early = signature[order], which[order], early[order]
     new = np.ones(len(order), bool)
     new[1:] = (signature[1:] != signature[:-1]) | (which[1:] != which[:-1])
-    signature, which = signature[new], which[new]
+    signature, which, early = signature[new], which[new], early[new]
     starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(signature) else np.zeros(0, int)
     ends = np.append(starts[1:], len(signature))
-    groups = {which[a:b].tobytes() for a, b in zip(starts, ends) if b - a > 1}
-    members = [[key[i].tobytes() for i in np.frombuffer(g, which.dtype)] for g in sorted(groups)]
+    meetings = np.bincount(which, np.repeat(ends - starts, ends - starts), minlength=len(key))
+    met: dict[bytes, np.ndarray] = {}
+    for a, b in zip(starts, ends):
+        if b - a > 1 and early[a:b].any():
+            group = which[a:b].tobytes()
+            met[group] = met.get(group, False) | early[a:b]
+    members, centres = [], []
+    for group, soon in met.items():
+        at = np.frombuffer(group, which.dtype)
+        members.append([{"key": key[i].tobytes(), "n": n, "early": e} for i, n, e in zip(at, length[at].tolist(), soon.tolist())])
+        centres.append(key[at[np.where(soon, meetings[at], -1).argmax()]].tobytes())
     counted, at = _distinct(np.concatenate(read("counted", "V16")))
     sizes, cells = np.zeros(len(counted), np.int64), np.zeros((len(counted), CELLS), np.uint8)
     sizes[at] = np.concatenate(read("sizes", np.int32))
     cells[at] = np.concatenate(read("cells", np.uint8)).reshape(-1, CELLS)
     return pa.table(
         {
-            "members": pa.array([*members, *[[k.tobytes()] for k in counted]], pa.list_(pa.binary())),
+            "members": pa.array([*members, *[None] * len(counted)], pa.list_(MEMBER)),
+            "key": pa.array([*centres, *[k.tobytes() for k in counted]], pa.binary()),
             "n_shingles": pa.array([*[None] * len(members), *sizes.tolist()], pa.int64()),
             "cells": pa.array([*[None] * len(members), *[c.tobytes() for c in cells]], pa.binary()),
         }
@@ -308,16 +298,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = _with_key(docs.select("text"), "key")
     buckets = 1 + docs.count() // DOCUMENTS_PER_BUCKET
     index = docs.select("text").mapInArrow(
-        _index(buckets, _costs(docs)), "bucket int, signatures binary, local binary, keys binary, counted binary, sizes binary, cells binary"
+        _index(buckets, _costs(docs)), "bucket int, signatures binary, local binary, early binary, keys binary, lengths binary, counted binary, sizes binary, cells binary",
     )
-    met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<binary>, n_shingles long, cells binary"), "shared-segments")
-    groups = met.where("n_shingles IS NULL").select("members")
-    counted = met.where("n_shingles IS NOT NULL").select(F.col("members")[0].alias("key"), "n_shingles", "cells")
-    first = F.array_min("members")
-    stars = groups.select(first.alias("a"), F.explode("members").alias("b")).where("a != b")
+    met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<struct<key: binary, n: long, early: boolean>>, key binary, n_shingles long, cells binary"), "shared-segments")
+    groups = met.where("n_shingles IS NULL").select("members", F.col("key").alias("centre"))
+    counted = met.where("n_shingles IS NOT NULL").select("key", "n_shingles", "cells")
+    rays = groups.select("centre", F.explode("members.key").alias("key")).where("centre != key")
+    stars = rays.select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b"))
     links = _verified(stars, texts, counted)
     labels = components(links)
-    apart = _apart(groups, labels).join(stars.distinct(), ["a", "b"], "left_anti")
+    apart = _apart(groups.select("members"), labels).join(stars.distinct(), ["a", "b"], "left_anti")
     links = links.union(_verified(apart, texts, counted))
     labels = components(links)
     ids = keyed.select("doc_id", F.col("_key").alias("key")).groupBy("key").agg(F.min("doc_id").alias("_least"))
@@ -338,11 +328,12 @@ def _with_key(docs: DataFrame, name: str) -> DataFrame:
 
 
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a < b) of one group that are in different components so far."""
-    rows = groups.distinct().withColumn("g", F.xxhash64("members")).select("g", F.explode("members").alias("key"))
+    """Pairs (a < b) of one group that are in different components so far and whose smaller set holds the segment early."""
+    rows = groups.distinct().withColumn("g", F.xxhash64("members")).select("g", F.inline("members"))
     labelled = rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     mixed = labelled.groupBy("g").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     left = materialize(labelled.join(mixed.select("g"), "g", "left_semi"), "mixed-groups")
-    other = left.select("g", F.col("key").alias("b"), F.col("label").alias("label_b"))
-    met = left.withColumnRenamed("key", "a").join(other, "g").where((F.col("a") < F.col("b")) & (F.col("label") != F.col("label_b")))
-    return met.select("a", "b").distinct()
+    small, large = left.where("early").alias("s"), left.alias("l")
+    ordered = F.expr("s.n < l.n OR (s.n = l.n AND l.early AND s.key < l.key)")
+    met = small.join(large, (F.col("s.g") == F.col("l.g")) & (F.col("s.label") != F.col("l.label")) & ordered)
+    return met.select(F.least("s.key", "l.key").alias("a"), F.greatest("s.key", "l.key").alias("b")).distinct()
