@@ -87,14 +87,19 @@ def _paths(node, path: tuple[Condition, ...] = ()) -> list[Rule]:
 
 
 def fit_rules(
-    labelled: DataFrame, label: str = "label", trees: int = 20, depth: int = 3, penalty: float = 0.0005, seed: int = 7
+    labelled: DataFrame, label: str = "label", trees: int = 20, depth: int = 3, penalty: float = 0.0005, seed: int = 7, max_rows: int = 50_000
 ) -> RuleModel:
-    """Fit the ensemble on all rows of ``labelled``: the statistics columns and a 0/1 ``label``.
+    """Fit the ensemble on at most ``max_rows`` rows of ``labelled``: ``doc_id``, the statistics columns and a 0/1 ``label``.
+
+    A hash of ``doc_id`` chooses the rows.  They fit one partition, so each of
+    the many passes over them is one task, however the documents were split.
 
     With fewer than two classes the model has no rules and always gives the
     share of label 1, counted with one extra row of each class.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(*FEATURES, F.col(label).cast("double").alias("label")).cache()
+    usable = labelled.where(F.col(label).isin(0, 1)).select("doc_id", *FEATURES, F.col(label).cast("double").alias("label"))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "label", *FEATURES).limit(max_rows)
+    rows = chosen.select(*FEATURES, "label").cache()
     try:
         n, ones = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
         if ones in (0, n):
