@@ -18,6 +18,7 @@ from wattline.llm import (
     mixing,
     quality_rules,
     repeated_passages,
+    rule_ensemble,
     sharding,
     similarity_join,
     statistics,
@@ -170,3 +171,15 @@ def test_classifiers_learn_and_take_odd_texts():
     marked = [t + (" grumblor" if i % 3 == 0 else "") for i, t in enumerate(texts)]
     scores = toxicity.fit(marked, np.arange(300) % 3 == 0).scores(["abcde grumblor abcde", "abcde", None, ""])
     assert scores[0] > 0.5 > scores[1:].max()
+
+
+def test_rules_separate_labelled_texts(spark):
+    # Made-up texts: plain words are good, runs of symbols are bad.
+    rows = [(i, "plain words in a row " * (1 + i % 5) if i % 2 else "## $$ %% " * (1 + i % 7), i % 2) for i in range(60)]
+    odd = [(60, None, None), (61, "", None)]
+    measured = rule_ensemble.with_rule_statistics(spark.createDataFrame([*rows, *odd], "doc_id long, text string, label int"))
+    model = rule_ensemble.fit_rules(measured, trees=3)
+    scored = measured.select("label", model.score().alias("score")).collect()
+    assert all(0 <= r["score"] <= 1 for r in scored)
+    assert all((r["score"] >= 0.5) == (r["label"] == 1) for r in scored if r["label"] is not None)
+    assert rule_ensemble.fit_rules(measured.limit(0)).weights == {}
