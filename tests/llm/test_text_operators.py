@@ -80,6 +80,19 @@ def test_without_labels_only_base_rules_reject(spark, docs):
     assert judged.where("kept = base_failed").count() == 0
 
 
+def test_symbol_runs_are_rejected_at_every_length(spark):
+    # Made-up statistics: 90 good and 10 bad texts of each length, the bad ones full of symbols.
+    rows = [
+        (i, n, 5 * n, n if i % 10 == 0 else 0, 0, n // 20 if i % 40 == 1 else 0, int(i % 10 > 0))
+        for i, n in enumerate(n for n in (20, 100, 500, 2000) for _ in range(100))
+    ]
+    table = spark.createDataFrame(rows, ["doc_id", *statistics.COUNTS, "quality"])
+    judged = quality_rules.judge(table.drop("quality"), table.select("doc_id", "quality"))
+    kept = {r["doc_id"] for r in judged.where("kept").collect()}
+    assert not any(i % 10 == 0 for i in kept)
+    assert len(kept) >= 0.98 * 360
+
+
 def test_similar_groups_match_all_pairs(docs):
     def grams(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
