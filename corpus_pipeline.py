@@ -37,13 +37,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest doc_id.
 
-    Documents without words all stay.  Of repeated rows with that doc_id, one stays.
+    Documents without words all stay.  Of a group's rows with that doc_id, or
+    without any doc_id, one stays.
     """
     grouped = similarity_join.similar_groups(_set_aside(docs))
     first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    worded = F.col("n_shingles") > 0
-    if not first.where(worded).groupBy("component_id").count().where("count > 1").isEmpty():
-        first = first.where(~worded).unionByName(first.where(worded).dropDuplicates(["component_id"]))
+    worded = F.col("component_key").isNotNull()
+    if not first.where(worded).groupBy("component_key").count().where("count > 1").isEmpty():
+        first = first.where(~worded).unionByName(first.where(worded).dropDuplicates(["component_key"]))
     return _restore(first, docs)
 
 

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wattline.llm import (
     byte_pairs,
     language,
@@ -109,6 +110,15 @@ def test_similar_groups_match_all_pairs(docs):
         assert a["component_id"] == (min(linked) if linked else a["doc_id"])
 
 
+def test_near_duplicate_stage_keeps_different_texts_with_null_or_equal_ids(spark):
+    # Made-up texts: four different ones, each twice, under null ids and under one shared id, and one without words.
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in ("ant", "bee", "cat", "dog")]
+    rows = [(None if i < 2 else 7, t, "s") for i, t in enumerate(texts) for _ in range(2)]
+    docs = spark.createDataFrame([*rows, (None, "", "s"), (8, texts[3] + " more", "s")], "doc_id long, text string, source string")
+    left = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(r["text"] for r in left) == ["", *texts]
+
+
 @pytest.mark.parametrize("memory", [10, 1_000_000])
 def test_repeated_starts(memory):
     rng = random.Random(memory)

@@ -286,14 +286,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """Add ``n_shingles`` and ``component_id`` to documents with ``doc_id`` and ``text``.
+    """Add ``n_shingles``, ``component_id`` and ``component_key`` to documents with ``doc_id`` and ``text``.
 
     ``n_shingles`` is the number of distinct word n-grams, ``component_id``
     the smallest doc_id that a chain of similar documents leads to, the
-    document's own included.  Equal word sequences are compared once.  A null
-    or empty text, or one without words, has 0 and stays alone.
+    document's own included.  ``component_key`` stands for the group itself: a
+    digest of one of its texts, which tells groups apart whose documents have
+    null or equal ids.  Equal word sequences are compared once.  A null or empty
+    text, or one without words, has 0 n-grams and no key and stays alone.
     """
-    keep = [c for c in docs.columns if c not in ("n_shingles", "component_id")]
+    keep = [c for c in docs.columns if c not in ("n_shingles", "component_id", "component_key")]
     keyed = _with_key(docs.select(*keep), "_key")
     texts = _with_key(docs.select("text"), "key")
     buckets = 1 + docs.count() // DOCUMENTS_PER_BUCKET
@@ -315,10 +317,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     known = known.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     known = materialize(known, "set-sizes")
     least = known.groupBy("label").agg(F.min("_least").alias("_component"))
-    by_key = known.join(least, "label").select(F.col("key").alias("_key"), F.col("n_shingles").alias("_n"), "_component")
+    by_key = known.join(least, "label").select(F.col("key").alias("_key"), F.col("n_shingles").alias("_n"), "_component", F.col("label").alias("component_key"))
     joined = keyed.join(by_key, "_key", "left")
     return joined.select(
-        *keep, F.coalesce("_n", F.lit(0)).alias("n_shingles"), F.coalesce("_component", "doc_id").alias("component_id")
+        *keep,
+        F.coalesce("_n", F.lit(0)).alias("n_shingles"),
+        F.coalesce("_component", "doc_id").alias("component_id"),
+        "component_key",
     )
 
 
