@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from wattline.operators import changelog, encode, records
+from wattline.operators import changelog, encode, records, responses
 from wattline.plans import api_jobs, common, delivery_jobs, state_jobs
+from wattline.sources.tables import read_table
 
 JOBS = [
     (delivery_jobs, "delivery_report"),
@@ -88,3 +89,22 @@ def test_hourly_publisher_resumes_without_repeats(spark, medium):
     stored = api_jobs.publish_hourly(spark, medium, target, now=api_jobs.CATCH_UP_NOW)
     expected = api_jobs.hourly_catch_up(spark, medium)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_late_responses_are_published_once(spark, medium, tmp_path):
+    whole = read_table(spark, medium, "grid_responses")
+    area = whole.where("status = 200").groupBy("perimetre").count().orderBy(F.desc("count"), "perimetre").first()[0]
+    late = (F.col("perimetre") == area) & (F.hour("window_end") % 2 == 0)
+    for name, rows in (("early", whole.where(~late)), ("all", whole)):
+        rows.write.parquet(str(tmp_path / name / "grid_responses.parquet"))
+        read_table(spark, medium, "grid_series").write.parquet(str(tmp_path / name / "grid_series.parquet"))
+    target = str(tmp_path / "published")
+    first = api_jobs.hourly_catch_up(spark, str(tmp_path / "early"), target=target).count()
+    for _ in range(2):
+        stored = api_jobs.hourly_catch_up(spark, str(tmp_path / "all"), target=target)
+    cutoff = F.to_timestamp(F.lit("2024-12-31T23:00:00Z"))
+    expected = responses.increment_messages(
+        whole, common.series(spark, medium), F.to_timestamp(F.lit(api_jobs.CATCH_UP_SINCE)), cutoff
+    )
+    assert first < expected.count()
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()

@@ -6,6 +6,8 @@ these jobs are documented with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +61,23 @@ def hourly_increment(spark: SparkSession, folder: str, now: str = HOURLY_NOW) ->
     )
 
 
-def hourly_catch_up(spark: SparkSession, folder: str, since: str = CATCH_UP_SINCE, now: str = CATCH_UP_NOW) -> DataFrame:
+def _settled_hours(spark: SparkSession, folder: str, since: str, now: str) -> DataFrame:
     """Messages of every settled hour after ``since`` up to the last settled hour at ``now``."""
     cutoff = responses.hour_floor_cutoff(_t(now))
     return responses.increment_messages(_responses(spark, folder), common.series(spark, folder), _t(since), cutoff)
 
 
+def hourly_catch_up(
+    spark: SparkSession, folder: str, since: str = CATCH_UP_SINCE, now: str = CATCH_UP_NOW, target: str | None = None
+) -> DataFrame:
+    """Publish every settled hour after ``since`` that ``target`` lacks; return what it holds.
+
+    Without a ``target`` the messages go to a new one in the shared work folder.
+    """
+    target = target or session.new_work_dir(spark, "hourly")
+    return publish_hourly(spark, folder, target, now, first_since=since)
+
+
 def increment_window_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Hours no successful call covered between two covered windows of an area."""
     return responses.window_gaps(_responses(spark, folder))
@@ -75,30 +88,39 @@ def combine_feeds(spark: SparkSession, folder: str) -> DataFrame:
     backfill = export.backfill_messages(
         read_table(spark, folder, "grid_export"), common.series(spark, folder), _t(BACKFILL_NOW)
     )
-    hourly = hourly_catch_up(spark, folder)
+    hourly = _settled_hours(spark, folder, CATCH_UP_SINCE, CATCH_UP_NOW)
     return changelog.combine_feeds(("backfill", backfill), ("hourly", hourly))
 
 
-HOURS_DDL = "perimetre STRING, event_time TIMESTAMP, key STRING, value STRING, hour TIMESTAMP"
+HOURS_DDL = "perimetre STRING, event_time TIMESTAMP, key STRING, value STRING, hour TIMESTAMP, run STRING"
+
+
+def _published(spark: SparkSession, target: str) -> DataFrame:
+    """The messages of every run that ended."""
+    ended = spark.read.schema("run STRING").parquet(f"{target}/runs")
+    return spark.read.schema(HOURS_DDL).parquet(f"{target}/messages").join(F.broadcast(ended), "run", "left_semi")
 
 
 def publish_hourly(spark: SparkSession, folder: str, target: str, now: str, first_since: str = CATCH_UP_SINCE) -> DataFrame:
-    """Publish every settled hour after the last one already in ``target``; return what is stored.
+    """Publish every settled hour of each area that ``target`` lacks; return what is stored.
 
-    Messages are stored partitioned by their hour and each run overwrites
-    only the hours it publishes, so a run repeated after a stop rewrites the
-    same hours instead of adding copies.  The next run starts after the
-    latest stored hour, so missed hours are fetched on the following run.
+    The published hours are remembered for each area, so an hour whose
+    response arrives late is published by the next run, whatever hours this or
+    other areas have published since.  A run's messages count once its name is
+    in ``runs``, the last thing it writes: what a stopped run left is ignored,
+    and the next run publishes those hours.
     """
     session.prepare(spark)
-    spark.createDataFrame([], HOURS_DDL).write.mode("ignore").partitionBy("hour").parquet(target)
-    stored = spark.read.schema(HOURS_DDL).parquet(target)
-    last = stored.agg(F.max("hour")).first()[0]
-    since = F.lit(last).cast("timestamp") if last is not None else _t(first_since)
+    spark.createDataFrame([], HOURS_DDL).write.mode("ignore").partitionBy("run").parquet(f"{target}/messages")
+    spark.createDataFrame([], "run STRING").write.mode("ignore").parquet(f"{target}/runs")
+    done = _published(spark, target).select(F.col("perimetre").alias("_area"), F.col("hour").alias("_hour")).distinct()
+    new = _responses(spark, folder).join(
+        done, F.col("perimetre").eqNullSafe(F.col("_area")) & (F.col("window_end") == F.col("_hour")), "left_anti"
+    )
     cutoff = responses.hour_floor_cutoff(_t(now))
-    fresh = responses.increment_messages(_responses(spark, folder), common.series(spark, folder), since, cutoff)
+    fresh = responses.increment_messages(new, common.series(spark, folder), _t(first_since), cutoff)
     hour = F.timestamp_seconds(F.ceil(F.unix_seconds("event_time") / F.lit(3600)) * 3600)
-    fresh.withColumn("hour", hour).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "hour"
-    ).parquet(target)
-    return spark.read.schema(HOURS_DDL).parquet(target).drop("hour")
+    run = uuid.uuid4().hex
+    fresh.withColumns({"hour": hour, "run": F.lit(run)}).write.mode("append").partitionBy("run").parquet(f"{target}/messages")
+    spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{target}/runs")
+    return _published(spark, target).drop("hour", "run")
