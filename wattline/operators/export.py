@@ -43,6 +43,17 @@ def typed_export(df: DataFrame) -> DataFrame:
     return df.select(*EXPORT_EXTRA, "date_heure", *typed, _bad_number().alias("_bad_number"))
 
 
+def rejected_lines(df: DataFrame, labelled: bool) -> DataFrame:
+    """Lines as written that fail a check, with the first failing one as ``reason``.
+
+    ``bad_number`` is an integer field without numeric text; with ``labelled``,
+    a line whose ``date_heure`` names no instant is rejected as ``no_label``.
+    """
+    no_label = export_instant(df).isNull() if labelled else F.lit(False)
+    reason = F.when(no_label, "no_label").when(_bad_number(), "bad_number")
+    return df.select(*EXPORT_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def scan_typed(df: DataFrame) -> DataFrame:
     """Typed lines, without those holding non-numeric integer text."""
     return typed_export(df).where(~F.col("_bad_number")).drop("_bad_number")
