@@ -1,14 +1,13 @@
 """Groups of documents whose sets of word n-grams have a Jaccard similarity of 0.75 or more.
 
-Two such sets of sizes a and b share 3 (a + b) / 7 elements at least.  The
-universe of hashes is cut into segments, so fine that each holds one element
-of a set, and sets that similar must agree on whole segments (pigeonhole).  A
-document indexes a quarter of its segments, the cheapest.  The cost of a
-segment is how often its n-gram occurs in all documents, so every document
-ranks segments alike and a similar pair meets in the cheapest one it shares.
-That one lies in the cheapest seventh of the smaller set: where nobody holds a
-segment so early, nobody can be similar.  So a passage that many otherwise
-different documents share brings no pairs.
+Candidates come from prefix filtering.  Two such sets of sizes a and b share
+3 (a + b) / 7 elements at least.  All documents rank their n-grams alike, the
+rarest in all documents first, and index the first quarter of them, so that a
+similar pair meets in the rarest n-gram it shares.  That one lies in the first
+seventh of the smaller set: where nobody holds an n-gram so early, nobody can be
+similar.  So a passage that many otherwise different documents share brings no
+pairs.  Below, a segment is one indexed n-gram and its cost is how often it
+occurs.
 
 Documents that meet must also agree on how many elements lie in each of 256
 parts of the universe, up to what may differ.  The rest are compared exactly,
