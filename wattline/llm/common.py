@@ -15,6 +15,7 @@ from wattline.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\u000b\f\r"
+BLOCK_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +60,35 @@ def crc_fold(column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(folds))
 
 
+def blocks(texts: list[bytes], most: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """Cut a list into runs of at most ``most`` bytes together, or of one longer text.
+
+    An Arrow batch is bounded by rows only; work that needs many times the
+    size of its texts goes through them in such runs.
+    """
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > most:
+            yield texts[start:i]
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield texts[start:]
+
+
+def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Keep every row, or where there are more than ``most``, about that many, chosen by a hash of ``key``.
+
+    The count sets which hashes are in, five standard deviations below
+    ``most``, so only chosen rows leave their task.
+    """
+    count = rows.count()
+    if count <= most:
+        return rows
+    share = max(1.0, most - 5 * most**0.5) / count
+    return rows.where(F.shiftrightunsigned(F.xxhash64(key), 1) < F.lit(int(share * (1 << 63))))
+
+
 def with_batch_columns(
     df: DataFrame, fields: list[T.StructField], compute: Callable[[pa.RecordBatch], list], drop: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -7,7 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import byte_pairs, language, mixing, quality_rules, repeated_passages, rule_ensemble, sharding, similarity_join, statistics, top_scores, toxicity
+from wattline.llm import (
+    bloom_language_model,
+    byte_pairs,
+    language,
+    mixing,
+    quality_rules,
+    repeated_passages,
+    rule_ensemble,
+    sharding,
+    similarity_join,
+    statistics,
+    term_divergence,
+    top_scores,
+    toxicity,
+    turn_trie,
+)
 from wattline.llm.common import crc_fold, documents, materialize, text_of, words_of
 from wattline.sources.tables import read_table
 
@@ -108,3 +123,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = rule_ensemble.fit_rules(measured.join(labels, "doc_id"), "quality")
     scored = measured.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms typical of each."""
+    return term_divergence.source_divergence(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every text, learnt from the documents outside the held-out fifth."""
+    held_out = F.coalesce(crc_fold("doc_id", 5) == 1, F.lit(False))
+    docs = documents(spark, folder).select("doc_id", held_out.alias("held_out"), "text")
+    model = bloom_language_model.fit(docs.where("NOT held_out"))
+    scored = bloom_language_model.score_texts(docs, model)
+    total = F.lit(model.total).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", total, "base_score", "score")
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared beginnings of all conversations once each has borrowed the first turns of its hundred."""
+    return turn_trie.prefix_trie(read_table(spark, folder, "conversations"))
