@@ -69,7 +69,7 @@ def test_filter_never_reads_low_and_seldom_high():
         table = pa.table({"region": [region], "ngrams": [short.tobytes()], "counts": [counts[own].astype(np.uint32).tobytes()]})
         regions.append(lm._region(table).column("bits")[0].as_py())
     sizes = np.array([8 * len(b) for b in regions])
-    held = lm.CountFilter(1, sizes, np.array([0, sizes[0]]), np.frombuffer(b"".join(regions), np.uint64))
+    held = lm.CountFilter(1, sizes, np.array([0, sizes[0]]), np.frombuffer(b"".join(regions), np.uint8))
     read, want = held.levels(ngrams), lm.levels_of(counts)
     assert (read >= want).all() and (read > want).mean() < 0.06
     assert (held.levels(absent) > 0).mean() < 0.06

@@ -18,8 +18,8 @@ looked up in a table of bounded size, all others are joined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +29,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.llm.common import blocks, materialize, text_of, with_batch_columns
+from wattline.llm.common import blocks, materialize, text_of
 
 END = b""
 GROWTH = 1.5
 PROBES = 5
-CONTEXT_WEIGHT = 2.0
+PAIR_WEIGHT = 0.4
 TOKENS_PER_REGION = 1 << 20
-HELD_TOKENS = 500_000
-HELD_NGRAMS = 3_000_000
-FREQUENT_BYTES = 48 << 20
+HELD_TOKENS = 200_000
+HELD_NGRAMS = 2_000_000
+FREQUENT_BYTES = 16 << 20
 SHARED_BYTES = 128 << 20
 _EDGES = GROWTH ** np.arange(110)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -64,14 +64,35 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _TokenHashes(dict):
-    """Hashes of tokens, remembered up to a bound."""
+def _hashes(tokens: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+
+
+class _Numbers(dict):
+    """Numbers tokens in the order in which they are first asked for."""
 
     def __missing__(self, token: bytes) -> int:
-        if len(self) >= HELD_TOKENS:
-            self.clear()
-        self[token] = found = xxhash.xxh3_64_intdigest(token)
-        return found
+        self[token] = number = len(self)
+        return number
+
+
+class _Met:
+    """Facts about the tokens that a task meets, each found once and remembered up to a bound."""
+
+    def __init__(self, *facts: Callable[[list[bytes]], np.ndarray]):
+        self.facts = facts
+        self.numbers, self.known = _Numbers(), [f([]) for f in facts]
+
+    def look_up(self, tokens: list[bytes]) -> list[np.ndarray]:
+        """Each fact about each token."""
+        if len(self.numbers) > HELD_TOKENS:
+            self.__init__(*self.facts)
+        before = len(self.numbers)
+        at = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
+        if len(self.numbers) > before:
+            new = list(islice(self.numbers, before, None))
+            self.known = [np.concatenate([k, f(new)]) for k, f in zip(self.known, self.facts)]
+        return [k[at] for k in self.known]
 
 
 def _tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
@@ -85,11 +106,9 @@ def _tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return out, np.array(lengths, np.int64)
 
 
-def _ngrams(tokens: list[bytes], known: _TokenHashes) -> np.ndarray:
-    """Hashes of every word, then of every pair with the word before; a text's first word follows an end."""
-    words = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
-    before = np.concatenate([np.array([known[END]], np.uint64), words[:-1]])
-    return np.concatenate([_mix(words), _mix(before * _ODD + words)])
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Hashes of every word together with the one before; a text's first word follows an end."""
+    return _mix(np.concatenate([_hashes([END]), words[:-1]]) * _ODD + words)
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +146,11 @@ def _ngram_counts(power: int):
         return pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(p, pa.binary()) for p in parts]], ["region", "ngrams", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held = _TokenHashes(), []
+        met, held = _Met(_hashes), []
         for batch in batches:
             for texts in blocks(batch.column("text").to_pylist()):
-                ngrams = _ngrams(_tokens(texts)[0], known)
+                words = met.look_up(_tokens(texts)[0])[0]
+                ngrams = np.concatenate([_mix(words), _pairs(words)])
                 held.append(_summed(ngrams, np.ones(len(ngrams), np.int64)))
                 if sum(len(n) for n, _ in held) > HELD_NGRAMS:
                     yield packed(held)
@@ -141,12 +161,15 @@ def _ngram_counts(power: int):
     return run
 
 
-def _bits(short: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The bits of a region of ``size`` bits that stand for n-grams together with a level."""
-    hashed = _mix(short.astype(np.uint64) * _ODD + np.asarray(level, np.uint64))
-    step = (hashed >> np.uint64(32)) | np.uint64(1)
-    for k in range(PROBES):
-        yield ((hashed + np.uint64(k) * step) % np.asarray(size, np.uint64)).astype(np.int64)
+def _entries(short: np.ndarray, level: int) -> np.ndarray:
+    """Hashes of n-grams of a region together with a level."""
+    return _mix(short.astype(np.uint64) * _ODD + np.uint64(level))
+
+
+def _bit(entries: np.ndarray, k: int, size: np.ndarray | int) -> np.ndarray:
+    """The k-th bit that stands for each entry in a region of ``size`` bits, fewer than 2**32."""
+    spread = (entries + np.uint64(k) * ((entries << np.uint64(32)) | np.uint64(1 << 32))) >> np.uint64(32)
+    return (spread * np.asarray(size, np.uint64) >> np.uint64(32)).astype(np.int64)
 
 
 def _region(table: pa.Table) -> pa.Table:
@@ -157,19 +180,20 @@ def _region(table: pa.Table) -> pa.Table:
     size = 64 * (1 + int(levels.sum() * PROBES / np.log(2)) // 64)
     filled = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _bits(short[levels >= level], level, size):
-            filled[at] = True
+        entries = _entries(short[levels >= level], level)
+        for k in range(PROBES):
+            filled[_bit(entries, k, size)] = True
     bits = np.packbits(filled, bitorder="little").tobytes()
     return pa.table({"region": table.column("region").slice(0, 1), "bits": pa.array([bits], pa.binary())})
 
 
 class CountFilter(NamedTuple):
-    """Some regions of the filter: sizes in bits (0 for an absent region), places in ``words``."""
+    """Some regions of the filter: sizes in bits (0 for an absent region), places in ``bytes``."""
 
     power: int
     sizes: np.ndarray
     starts: np.ndarray
-    words: np.ndarray
+    bytes: np.ndarray
 
     def levels(self, ngrams: np.ndarray) -> np.ndarray:
         """The level of each n-gram, by repeated probes; 0 where its region is absent."""
@@ -178,11 +202,11 @@ class CountFilter(NamedTuple):
         size, start = self.sizes[region], self.starts[region]
         found, left = np.zeros(len(ngrams), np.uint8), np.flatnonzero(size > 0)
         for level in range(1, len(_EDGES)):
-            hit = np.ones(len(left), bool)
-            for at in _bits(short[left], level, size[left]):
-                at += start[left]
-                hit &= (self.words[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) > 0
-            left = left[hit]
+            entries = _entries(short[left], level)
+            for k in range(PROBES):
+                at = start[left] + _bit(entries, k, size[left])
+                hit = np.flatnonzero(self.bytes[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+                left, entries = left[hit], entries[hit]
             if not len(left):
                 break
             found[left] = level
@@ -225,7 +249,7 @@ def _filters(model: LanguageModel) -> Iterator[CountFilter]:
         for row, end in zip(rows, np.cumsum([len(r["bits"]) for r in rows]).tolist()):
             sizes[row["region"]] = 8 * len(row["bits"])
             starts[row["region"]] = 8 * (end - len(row["bits"]))
-        yield CountFilter(model.power, sizes, starts, np.frombuffer(b"".join([r["bits"] for r in rows]), np.uint64))
+        yield CountFilter(model.power, sizes, starts, np.frombuffer(b"".join([r["bits"] for r in rows]), np.uint8))
 
 
 def _frequent(vocabulary: DataFrame) -> tuple[dict[bytes, int], int]:
@@ -241,18 +265,12 @@ def _frequent(vocabulary: DataFrame) -> tuple[dict[bytes, int], int]:
     return {bytes(r["token"]): r["n"] for r in vocabulary.where(F.col("n") >= least).toLocalIterator()}, least
 
 
-def _split(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """One binary value for each text from values in text order."""
-    return pa.array([x.tobytes() for x in np.split(values, np.cumsum(lengths)[:-1])], pa.binary())
-
-
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``text`` by its scores: log10 probabilities of the whole text, its end included.
 
     Adds ``n_tokens``, ``n_known`` (tokens that training texts hold),
     ``base_score`` from exact word counts alone and ``score`` from the filter: a
-    word's probability after the word before, smoothed towards that of the
-    word.  A null or empty text has its end only.  Without training texts all
+    word's share after the word before, mixed with its share of all words.  A null or empty text has its end only.  Without training texts all
     words are equally unknown.
     """
     *earlier, last = map(docs.sparkSession.sparkContext.broadcast, _filters(model))
@@ -284,67 +302,72 @@ def _log_share(count, model: LanguageModel):
     return F.log10((count + F.lit(0.5)) / F.lit(_space(model)))
 
 
-def _batch_levels(batch: pa.RecordBatch, part: CountFilter, known: _TokenHashes) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-    """(tokens, tokens of each text, levels of words and pairs) of each block of a batch, earlier parts' levels included."""
-    stored = batch.column("_levels").to_pylist() if "_levels" in batch.schema.names else None
+def _block_levels(batch: pa.RecordBatch, part: CountFilter, met: _Met) -> Iterator[tuple]:
+    """For each block of a batch: its rows, tokens, tokens of each text, levels of words and pairs, and further facts.
+
+    Levels from earlier parts of the filter are included.
+    """
     at = 0
     for texts in blocks(batch.column("text").to_pylist()):
+        rows = batch.slice(at, len(texts))
         tokens, lengths = _tokens(texts)
-        distinct, which = np.unique(_ngrams(tokens, known), return_inverse=True)
-        levels = part.levels(distinct)[which].reshape(2, -1)
-        if stored:
-            levels = levels + np.frombuffer(b"".join(stored[at : at + len(texts)]), np.uint8).reshape(-1, 2).T
+        words, word_levels, *facts = met.look_up(tokens)
+        distinct, which = np.unique(_pairs(words), return_inverse=True)
+        levels = np.stack([word_levels, part.levels(distinct)[which]])
+        if "_levels" in batch.schema.names:
+            levels += np.frombuffer(b"".join(rows.column("_levels").to_pylist()), np.uint8).reshape(-1, 2).T
         at += len(texts)
-        yield tokens, lengths, levels
+        yield rows, tokens, lengths, levels, *facts
 
 
-def _with_levels(rows: DataFrame, shared) -> DataFrame:
-    """Add ``_levels``: two bytes for each token, zero where a later part of the filter knows more."""
-    known = _TokenHashes()
+def _with_columns(rows: DataFrame, fields: list[T.StructField], drop: tuple[str, ...], blocks_of: Callable) -> DataFrame:
+    """Replace the columns in ``drop`` by ``fields``, which ``blocks_of`` yields for blocks of a task's rows."""
+    keep = [f for f in rows.schema.fields if f.name not in drop]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, arrays in blocks_of(batches):
+            yield pa.RecordBatch.from_arrays([*[block.column(f.name) for f in keep], *arrays], [f.name for f in [*keep, *fields]])
 
-    def run(batch: pa.RecordBatch) -> list:
-        parts = [_split(levels.T.copy(), lengths) for _, lengths, levels in _batch_levels(batch, shared.value, known)]
-        return [pa.concat_arrays(parts or [pa.array([], pa.binary())])]
+    return rows.mapInArrow(run, T.StructType([*keep, *fields]))
 
-    # The levels found so far are an input too, under the name that the result replaces.
-    schema = T.StructType([*[f for f in rows.schema.fields if f.name != "_levels"], T.StructField("_levels", T.BinaryType())])
 
-    def all_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_levels(rows: DataFrame, shared) -> DataFrame:
+    """Add ``_levels``: two bytes for each token, zero where a later part of the filter knows more."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        part = shared.value
+        met = _Met(_hashes, lambda new: part.levels(_mix(_hashes(new))))
         for batch in batches:
-            kept = [batch.column(n) for n in schema.names[:-1]]
-            yield pa.RecordBatch.from_arrays([*kept, *run(batch)], schema.names)
+            for block, _, lengths, levels in _block_levels(batch, part, met):
+                texts = np.split(levels.T, np.cumsum(lengths)[:-1])
+                yield block, [pa.array([x.tobytes() for x in texts], pa.binary())]
 
-    return rows.mapInArrow(all_batches, schema)
+    return _with_columns(rows, [T.StructField("_levels", T.BinaryType())], ("_levels",), found)
 
 
 def _with_scores(rows: DataFrame, shared, frequent, model: LanguageModel) -> DataFrame:
     """Scores of each text, with the rare words, which ``base_score`` and ``n_known`` still lack, in ``_rare``."""
-    space, known = _space(model), _TokenHashes()
-
-    def run(batch: pa.RecordBatch) -> list:
-        sizes, sure, base, score, rare, n_rare = [], [], [], [], [], []
-        count_of = frequent.value.get
-        for tokens, lengths, levels in _batch_levels(batch, shared.value, known):
-            first = np.cumsum(lengths) - lengths
-            exact = np.fromiter(map(count_of, tokens, repeat(0)), np.int64, len(tokens))
-            word, pair = _TYPICAL[levels]
-            before = np.concatenate([[word[-1]], word[:-1]])
-            alone = (word + 0.5) / space
-            after = (np.minimum(pair, np.minimum(word, before)) + CONTEXT_WEIGHT * alone) / (before + CONTEXT_WEIGHT)
-            sizes.append(lengths)
-            sure.append(np.add.reduceat((exact > 0).astype(np.int64), first))
-            base.append(np.add.reduceat(np.where(exact > 0, np.log10((exact + 0.5) / space), 0.0), first))
-            score.append(np.add.reduceat(np.log10(after), first))
-            missing = np.flatnonzero(exact == 0)
-            rare += [tokens[i] for i in missing.tolist()]
-            n_rare.append(np.add.reduceat((exact == 0).astype(np.int64), first))
-        if not sizes:
-            return [pa.array([], k) for k in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))]
-        offsets = np.concatenate([[0], np.cumsum(np.concatenate(n_rare))])
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rare, pa.binary()))
-        return [*map(np.concatenate, (sizes, sure, base, score)), lists]
+    space = _space(model)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        part, count_of = shared.value, frequent.value.get
+        exactly = lambda new: np.fromiter(map(count_of, new, repeat(0)), np.int64, len(new))
+        met = _Met(_hashes, lambda new: part.levels(_mix(_hashes(new))), exactly)
+        for batch in batches:
+            for block, tokens, lengths, levels, exact in _block_levels(batch, part, met):
+                first = np.cumsum(lengths) - lengths
+                word, pair = _TYPICAL[levels]
+                before = np.concatenate([[word[-1]], word[:-1]])
+                alone = (word + 0.5) / space
+                after = PAIR_WEIGHT * np.minimum(pair, np.minimum(word, before)) / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone
+                base = np.where(exact > 0, np.log10((exact + 0.5) / space), 0.0)
+                rare = np.flatnonzero(exact == 0)
+                offsets = np.searchsorted(rare, np.append(first, len(tokens)))
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array([tokens[i] for i in rare.tolist()], pa.binary()))
+                sums = [np.add.reduceat(x, first) for x in ((exact > 0).astype(np.int64), base, np.log10(after))]
+                yield block, [*map(pa.array, (lengths, *sums)), lists]
 
     fields = [T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known")]
     fields += [T.StructField(n, T.DoubleType()) for n in ("base_score", "score")]
     fields.append(T.StructField("_rare", T.ArrayType(T.BinaryType())))
-    return with_batch_columns(rows, fields, run, drop=("text", "_levels"))
+    return _with_columns(rows, fields, ("text", "_levels"), found)
