@@ -78,7 +78,7 @@ def _anchor(shards: int):
             for s, part in zip(*_split(shard[order], order)):
                 used, local = np.unique(of[part], return_inverse=True)
                 spans = [(x[part] - start[part]).astype(np.int32) for x in (first, last)]
-                columns = anchor[part], local.astype(np.uint16), *spans, twice[part]
+                columns = anchor[part], local.astype(np.uint32), *spans, twice[part]
                 rows.append((int(s), keys[used].tobytes(), *[c.tobytes() for c in columns]))
             names = ["shard", "keys", "anchor", "local", "first", "last", "twice"]
             kinds = [pa.int32(), *[pa.binary()] * 6]
@@ -96,7 +96,7 @@ def _split(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.n
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Of one shard, the stretches whose hash occurs more than once."""
     read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-    keys = np.concatenate([k[i] for k, i in zip(read("keys", "V16"), read("local", np.uint16))])
+    keys = np.concatenate([k[i] for k, i in zip(read("keys", "V16"), read("local", np.uint32))])
     kinds = {"anchor": np.uint64, "first": np.int32, "last": np.int32, "twice": bool}
     anchor, first, last, twice = (np.concatenate(read(n, k)) for n, k in kinds.items())
     halves = keys.view("<u8").reshape(-1, 2)
