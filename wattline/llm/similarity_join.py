@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.llm.common import broadcast_if_small, materialize, with_batch_columns
+from wattline.llm.common import blocks, broadcast_if_small, materialize, with_batch_columns
 
 WORDS = 5
 CELLS = 256
@@ -35,6 +35,7 @@ COST_CELLS = 1 << 18
 COST_PARTS = 64
 MEMBER = pa.struct([("key", pa.binary()), ("n", pa.int64()), ("early", pa.bool_())])
 DOCUMENTS_PER_BUCKET = 2_000
+BAND = 1.34  # a little over 4/3, so that rounding never parts similar sizes
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -98,8 +99,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many n-grams of a task's texts fall in each cost cell, as rows of (part, counts)."""
     counts = np.zeros(COST_CELLS, np.int64)
     for batch in batches:
-        texts = [t for t in map(_normal, batch.column("text").to_pylist()) if t]
-        if texts:
+        for texts in blocks([t for t in map(_normal, batch.column("text").to_pylist()) if t]):
             counts += np.bincount(_cost_cell(_grams(texts)[0]), minlength=COST_CELLS)
     parts = [c.tobytes() for c in np.split(counts, COST_PARTS)]
     yield pa.RecordBatch.from_arrays([pa.array(range(COST_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
@@ -134,6 +134,21 @@ def _cheapest(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, costs: n
     return order[kept], (7 * place <= sizes[owner])[kept]
 
 
+def _segments(texts: list[bytes], costs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(sizes, counts by cell, indexed segments, their texts, early ones) of normalised texts."""
+    parts, first = [], 0
+    for block in blocks(texts):
+        hashes, offsets = shingles(block)
+        sizes = np.diff(offsets)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        kept, early = _cheapest(hashes, owner, sizes, costs)
+        cells = np.bincount(owner * CELLS + (hashes >> np.uint64(56)).astype(np.int64), minlength=len(sizes) * CELLS)
+        cells = np.minimum(cells, 255).astype(np.uint8).reshape(-1, CELLS)
+        parts.append((sizes, cells, hashes[kept], owner[kept] + first, early))
+        first += len(block)
+    return tuple(np.concatenate(p) for p in zip(*parts))
+
+
 def _index(buckets: int, costs: np.ndarray):
     """The indexed segments of each batch, packed by bucket, so that a row carries thousands of them.
 
@@ -146,27 +161,20 @@ def _index(buckets: int, costs: np.ndarray):
             if not texts:
                 continue
             keys = np.frombuffer(b"".join(_keys(texts).to_pylist()), "V16")
-            hashes, offsets = shingles(texts)
-            sizes = np.diff(offsets)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            kept, early = _cheapest(hashes, owner, sizes, costs)
-            signature, of = hashes[kept], owner[kept]
+            sizes, cells, signature, of, early = _segments(texts, costs)
             bucket = (signature % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             home = keys.view("<u8").reshape(-1, 2)[:, 0] % np.uint64(buckets)
-            cells = np.bincount(owner * CELLS + (hashes >> np.uint64(56)).astype(np.int64), minlength=len(sizes) * CELLS)
-            cells = np.minimum(cells, 255).astype(np.uint8).reshape(-1, CELLS)
             rows = []
-            for b in range(buckets):
+            for b in np.union1d(bucket, home.astype(np.int64)).tolist():
                 part, here = order[cuts[b] : cuts[b + 1]], np.flatnonzero(home == b)
                 used, local = np.unique(of[part], return_inverse=True)
-                if len(part) or len(here):
-                    rows.append(
-                        (b, signature[part].tobytes(), local.astype(np.uint16).tobytes(), early[part].tobytes(),
-                         keys[used].tobytes(), sizes[used].astype(np.int32).tobytes(),
-                         keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), cells[here].tobytes())
-                    )
+                rows.append(
+                    (b, signature[part].tobytes(), local.astype(np.uint32).tobytes(), early[part].tobytes(),
+                     keys[used].tobytes(), sizes[used].astype(np.int32).tobytes(),
+                     keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), cells[here].tobytes())
+                )
             names = ["bucket", "signatures", "local", "early", "keys", "lengths", "counted", "sizes", "cells"]
             kinds = [pa.int32(), *[pa.binary()] * 8]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -180,7 +188,7 @@ def _meet(table: pa.Table) -> pa.Table:
     A group in which no one holds the segment early has no similar pair.
     """
     read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-    local, keys = read("local", np.uint16), read("keys", "V16")
+    local, keys = read("local", np.uint32), read("keys", "V16")
     key, found = _distinct(np.concatenate(keys))
     length = np.zeros(len(key), np.int64)
     length[found] = np.concatenate(read("lengths", np.int32))
@@ -248,8 +256,10 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, offsets = shingles([_normal(t) for t in batch.column("text").to_pylist()])
-        packed = [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+        packed = []
+        for texts in blocks([_normal(t) for t in batch.column("text").to_pylist()]):
+            hashes, offsets = shingles(texts)
+            packed += [hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "set"])
 
 
@@ -304,7 +314,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<struct<key: binary, n: long, early: boolean>>, key binary, n_shingles long, cells binary"), "shared-segments")
     groups = met.where("n_shingles IS NULL").select("members", F.col("key").alias("centre"))
     counted = met.where("n_shingles IS NOT NULL").select("key", "n_shingles", "cells")
-    rays = groups.select("centre", F.explode("members.key").alias("key")).where("centre != key")
+    middle = F.filter("members", lambda m: m["key"] == F.col("centre"))[0]["n"]
+    rays = groups.select("centre", middle.alias("n_centre"), F.inline("members")).where("centre != key")
+    rays = rays.where("4 * least(n, n_centre) >= 3 * greatest(n, n_centre)")
     stars = rays.select(F.least("centre", "key").alias("a"), F.greatest("centre", "key").alias("b"))
     links = _verified(stars, texts, counted)
     labels = components(links)
@@ -332,12 +344,18 @@ def _with_key(docs: DataFrame, name: str) -> DataFrame:
 
 
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a < b) of one group that are in different components so far and whose smaller set holds the segment early."""
+    """Pairs (a < b) of one group that are in different components so far and whose smaller set holds the segment early.
+
+    Similar sets differ in size by a third at most, so a set meets those of its
+    own size band and of the next one only.
+    """
     rows = groups.distinct().withColumn("g", F.xxhash64("members")).select("g", F.inline("members"))
     labelled = rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     mixed = labelled.groupBy("g").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     left = materialize(labelled.join(mixed.select("g"), "g", "left_semi"), "mixed-groups")
-    small, large = left.where("early").alias("s"), left.alias("l")
-    ordered = F.expr("s.n < l.n OR (s.n = l.n AND l.early AND s.key < l.key)")
-    met = small.join(large, (F.col("s.g") == F.col("l.g")) & (F.col("s.label") != F.col("l.label")) & ordered)
+    band = F.floor(F.log(BAND, "n"))
+    small = left.where("early").select("*", F.explode(F.array(band, band + 1)).alias("band")).alias("s")
+    large = left.withColumn("band", band).alias("l")
+    ordered = F.expr("(s.n < l.n OR (s.n = l.n AND l.early AND s.key < l.key)) AND 4 * s.n >= 3 * l.n AND s.label != l.label")
+    met = small.join(large, (F.col("s.g") == F.col("l.g")) & (F.col("s.band") == F.col("l.band")) & ordered)
     return met.select(F.least("s.key", "l.key").alias("a"), F.greatest("s.key", "l.key").alias("b")).distinct()
