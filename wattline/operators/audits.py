@@ -63,7 +63,8 @@ def revision_history(decoded_log: DataFrame) -> DataFrame:
 def revision_deltas(decoded: DataFrame) -> DataFrame:
     """Each change of demand between consecutive revisions of one reading (null counts as a value)."""
     order = ["timestamp", "partition", "offset"]
-    prev = ordered.previous_in_group(decoded, ["perimetre", "event_time"], order, ["consommation"])
+    demand = decoded.select("perimetre", "event_time", *order, "consommation")
+    prev = ordered.previous_in_group(demand, ["perimetre", "event_time"], order, ["consommation"])
     changed = prev.where(F.col("_has_prev") & ~F.col("_prev_consommation").eqNullSafe(F.col("consommation")))
     return changed.select(
         "perimetre",
@@ -138,7 +139,8 @@ def duplicate_message_report(log: DataFrame) -> DataFrame:
 
 def out_of_order_timestamps(log: DataFrame) -> DataFrame:
     """Log rows created earlier than some row at a smaller offset of the same partition."""
-    scanned = ordered.running_max_before(log, ["topic", "partition"], "offset", "timestamp")
+    positions = log.select("topic", "partition", "offset", "timestamp")
+    scanned = ordered.running_max_before(positions, ["topic", "partition"], "offset", "timestamp")
     behind = F.unix_micros("_max_before") - F.unix_micros("timestamp")
     return scanned.where(F.col("timestamp") < F.col("_max_before")).select(
         "topic", "partition", "offset", "timestamp", behind.alias("behind_us")

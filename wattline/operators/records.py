@@ -3,9 +3,9 @@
 A message is the log row ``(topic, partition, offset, timestamp, key, value)``
 where ``key`` is ``perimetre|label`` and ``value`` is one JSON object of the
 37 record fields.  Decoding is one projection over the log: the value is
-parsed once into a ``map<string,string>`` (which keeps every member, tolerates
-a bare ``NaN`` and shows which names are present), the area's zone is joined
-from the catalogue, and each field is coerced to its declared type.  Nothing
+parsed twice, into the record's fields and into a ``map<string,string>`` that
+shows which names are present, the area's zone is joined from the catalogue,
+and each field is coerced to its declared type.  Nothing
 here stops on a bad message; ``reason`` says why a row is rejected.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from wattline.functions import numbers, timeops
 from wattline.schema import (
@@ -57,7 +57,13 @@ def with_area(df: DataFrame, series: DataFrame, area_col: str = "perimetre") ->
     return joined.drop("_area").withColumn("_zone", timeops.zone_or_default(F.col("_zone")))
 
 
-def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFrame:
+def decode_log(
+    log: DataFrame,
+    series: DataFrame,
+    nan: str = "null",
+    allow_unknown: bool = False,
+    keep: dict[str, Column] | None = None,
+) -> DataFrame:
     """Every log row with its decoded record, ``status`` and ``reason``.
 
     Columns: topic, partition, offset, timestamp, key_text, value_text,
@@ -68,11 +74,16 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
     means; ``nan="zero"`` reads it the way a default JSON mapper does: 0 in
     integer fields and the text ``NaN`` in text fields.
 
+    ``allow_unknown`` accepts members that the record lacks.  ``keep`` adds
+    columns, by name, made from the log's own columns.
+
     The work is split into narrow projections (raw text, then values, then
     flags) so each field is trimmed and parsed once and the generated code
     of every stage stays small enough for whole-stage code generation.
     """
+    base = [*BASE_COLUMNS, *(keep or {})]
     parsed = log.select(
+        *[c.alias(name) for name, c in (keep or {}).items()],
         "topic",
         "partition",
         "offset",
@@ -82,12 +93,12 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
     ).select(
         "*",
         F.coalesce(F.is_valid_utf8("value_text"), F.lit(False)).alias("_utf8"),
-        F.from_json(F.col("value_text"), RECORD_TEXT).alias("_s"),
+        _elements(F.col("value_text")).alias("_e"),
         F.map_keys(F.from_json(F.col("value_text"), MESSAGE_MAP)).alias("_names"),
         F.when(F.instr("key_text", "|") > 0, F.substring_index("key_text", "|", 1)).alias("perimetre"),
     )
     parsed = with_area(parsed, series).drop("_step", "_kind")
-    rec = F.col("_s")
+    rec = F.get("_e", 0)
     known = F.array(*[F.lit(n) for n in FIELD_NAMES])
 
     # Stage 1: member texts as parsed (a bare NaN reads as null).  Fields
@@ -102,10 +113,12 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
 
     raw = [member(n, k).alias(f"_r_{n}") for n, k in RECORD_FIELDS]
     stage1 = parsed.select(
-        *BASE_COLUMNS,
+        *base,
         "_zone",
-        (~F.col("_utf8") | F.col("_names").isNull() | ~_one_object(F.col("value_text"))).alias("_malformed"),
-        F.coalesce(F.size(F.array_except(F.col("_names"), known)) > 0, F.lit(False)).alias("_unknown"),
+        (~F.col("_utf8") | F.col("_names").isNull() | ~_one_object(F.col("value_text"), F.col("_e"))).alias("_malformed"),
+        F.lit(False).alias("_unknown")
+        if allow_unknown
+        else F.coalesce(F.size(F.array_except(F.col("_names"), known)) > 0, F.lit(False)).alias("_unknown"),
         *raw,
     )
 
@@ -120,7 +133,7 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
         for n, k in RECORD_FIELDS[1:]
     ]
     stage2 = stage1.select(
-        *BASE_COLUMNS,
+        *base,
         "_zone",
         "_malformed",
         "_unknown",
@@ -144,7 +157,7 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
     long_text = F.exists(F.array(*[F.col(n) for n in TEXT_MEASURES]), lambda x: F.length(x) > TEXT_LIMIT)
     bad_value = F.coalesce(bad_int, F.lit(False)) | F.coalesce(long_text, F.lit(False))
     stage4 = stage3.select(
-        *BASE_COLUMNS,
+        *base,
         "_malformed",
         "_unknown",
         "date_heure",
@@ -160,7 +173,7 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
         .when(F.col("_bad_value"), F.lit(BAD_VALUE))
     )
     checked = F.struct(
-        *BASE_COLUMNS,
+        *base,
         "date_heure",
         "event_time",
         *MEASURES,
@@ -173,15 +186,19 @@ def decode_log(log: DataFrame, series: DataFrame, nan: str = "null") -> DataFram
     return stage4.select(F.inline(F.array(checked)))
 
 
-def _one_object(text: Column) -> Column:
-    """Text that is one JSON object and nothing else.
+def _elements(text: Column) -> Column:
+    """The record in ``text`` and an empty one, parsed as one array.
 
-    The parser stops after the first object and ignores the rest.  Put into an
-    array before an empty object, anything but one object gives another number
-    of elements than two.
+    On its own, the parser stops after the first object and ignores the rest.
+    Put into an array before an empty object, anything but one object gives
+    another number of elements than two.
     """
+    return F.from_json(F.concat(F.lit("["), numbers.strip_blanks(text), F.lit(",{}]")), ArrayType(RECORD_TEXT))
+
+
+def _one_object(text: Column, elements: Column) -> Column:
+    """Text that is one JSON object and nothing else."""
     t = numbers.strip_blanks(text)
-    elements = F.from_json(F.concat(F.lit("["), t, F.lit(",{}]")), "array<struct<date_heure:string>>")
     return F.coalesce(t.startswith("{") & t.endswith("}") & (F.size(elements) == 2), F.lit(False))
 
 

@@ -67,3 +67,8 @@ def to_local_time(spark: SparkSession, folder: str) -> DataFrame:
         "event_time",
         timeops.local_wall_time(F.col("event_time"), F.col("_zone")).alias("local_time"),
     )
+
+
+def reading_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each reading with the period in which it was current."""
+    return changelog.reading_versions(common.decoded_messages(spark, folder))

@@ -10,7 +10,7 @@ from wattline.plans import common
 
 def daily_production_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each UTC day's national production by source and share: the flagship view."""
-    return insights.daily_production_mix(common.state_rows(spark, folder))
+    return insights.daily_production_mix(common.state_rows(spark, folder, area="national"))
 
 
 def production_mix(spark: SparkSession, folder: str) -> DataFrame:
