@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from wattline.operators import changelog
@@ -11,19 +13,20 @@ from wattline.streaming import ingest
 
 def test_stopped_commit_loses_no_row(spark, small, tmp_path):
     decoded = changelog.with_seq(common.decoded_messages(spark, small)).persist()
-    expected = changelog.latest_rows(decoded, ["perimetre", "event_time"]).count()
+    expected = changelog.latest_rows(decoded, ["perimetre", "event_time"])
     targets = ingest.IngestTargets(str(tmp_path / "sinks"))
     ingest.ensure_state_table(spark, targets)
     ingest.merge_into_state(spark, targets.state, decoded.where("offset % 2 = 0"), f"{targets.staging}/0")
 
     def stop_half_way(staged):
-        staged.limit(0).write.mode("overwrite").partitionBy(ingest.DAY).parquet(targets.state)
+        for row in staged.select(ingest.DAY).distinct().collect():
+            shutil.rmtree(f"{targets.state}/{ingest.DAY}={row[0]}", ignore_errors=True)
         raise OSError("made-up failure after the old days were deleted")
 
     batch = decoded.where("offset % 2 = 1")
     with pytest.raises(OSError):
         ingest.merge_into_state(spark, targets.state, batch, f"{targets.staging}/1", stop_half_way)
-    staged = ingest.merge_into_state(spark, targets.state, batch, f"{targets.staging}/1")
-    assert ingest.read_state(spark, targets).count() == staged.count()
-    assert staged.count() <= expected
+    ingest.merge_into_state(spark, targets.state, batch, f"{targets.staging}/1")
+    state = ingest.state_view(spark, targets)
+    assert state.exceptAll(expected).isEmpty() and expected.exceptAll(state).isEmpty()
     decoded.unpersist()

@@ -139,6 +139,36 @@ def increment_messages(responses: DataFrame, series: DataFrame, since: Column, c
     )
 
 
+def record_revisions(responses: DataFrame, series: DataFrame, published: DataFrame) -> DataFrame:
+    """Messages for the records that were never published, or that differ from what was last published.
+
+    Responses count in the order in which they were fetched (ties: smaller
+    request_id first).  Within one, only records inside its window count, and
+    of records with the same instant the last.  ``published`` holds the last
+    ``revision`` and ``measures`` of each (perimetre, event_time).
+    """
+    ok = responses.where(F.col("status") == 200)
+    rows = ok.select("request_id", "perimetre", "window_start", "window_end", "fetched_at", F.posexplode(F.from_json("body", ENVELOPE)["results"]).alias("pos", "_r"))
+    typed = rows.select("*", timeops.parse_offset_label(F.col("_r.date_heure")).alias("event_time"), F.struct(*_typed_record("_r")[1:]).alias("measures"))
+    inside = typed.where(timeops.in_range(F.col("event_time"), F.col("window_start"), F.col("window_end")))
+    key, order = ["perimetre", "event_time"], ["fetched_at", "request_id"]
+    last = F.max(F.struct("pos", "measures"))["measures"].alias("measures")
+    records = inside.groupBy(*key, *order).agg(last)
+    before = published.select(*key, F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("request_id"), "measures")
+    changed = ordered.run_starts(records.unionByName(before), key, order, "measures").where(F.col("request_id").isNotNull())
+    numbered = ordered.position_in_group(changed, key, order, "nth").join(published.select(*key, "revision"), key, "left")
+    zoned = with_area(numbered, series)
+    label = timeops.offset_label(F.col("event_time"), F.col("_zone"))
+    return zoned.select(
+        "request_id",
+        *key,
+        (F.coalesce("revision", F.lit(0)) + F.col("nth") + 1).cast("int").alias("revision"),
+        F.concat(F.col("perimetre"), F.lit("|"), label).alias("key"),
+        F.to_json(F.struct(label.alias("date_heure"), "measures.*"), {"ignoreNullFields": "false"}).alias("value"),
+        "measures",
+    )
+
+
 def hour_floor_cutoff(now: Column) -> Column:
     """``now`` floored to the UTC hour, minus one hour."""
     return F.date_trunc("hour", now) - F.expr("INTERVAL 1 HOUR")

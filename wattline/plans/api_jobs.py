@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattline import session
 from wattline.operators import changelog, export, responses
 from wattline.plans import common
+from wattline.schema import RECORD_FIELDS
 from wattline.sources.tables import read_table
 
 RANGE_START = "2024-03-30T00:00:00Z"
@@ -83,13 +84,18 @@ def increment_window_audit(spark: SparkSession, folder: str) -> DataFrame:
     return responses.window_gaps(_responses(spark, folder))
 
 
-def combine_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """The backfill of the export and the hourly catch-up as one feed, duplicates kept."""
+def message_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The messages of each feed, in the order in which the feeds are published."""
     backfill = export.backfill_messages(
         read_table(spark, folder, "grid_export"), common.series(spark, folder), _t(BACKFILL_NOW)
     )
     hourly = _settled_hours(spark, folder, CATCH_UP_SINCE, CATCH_UP_NOW)
-    return changelog.combine_feeds(("backfill", backfill), ("hourly", hourly))
+    return {"backfill": backfill, "hourly": hourly}
+
+
+def combine_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill of the export and the hourly catch-up as one feed, duplicates kept."""
+    return changelog.combine_feeds(*message_feeds(spark, folder).items())
 
 
 HOURS_DDL = "perimetre STRING, event_time TIMESTAMP, key STRING, value STRING, hour TIMESTAMP, run STRING"
@@ -124,3 +130,53 @@ def publish_hourly(spark: SparkSession, folder: str, target: str, now: str, firs
     fresh.withColumns({"hour": hour, "run": F.lit(run)}).write.mode("append").partitionBy("run").parquet(f"{target}/messages")
     spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{target}/runs")
     return _published(spark, target).drop("hour", "run")
+
+
+REVISIONS_DDL = (
+    "request_id BIGINT, perimetre STRING, event_time TIMESTAMP, revision INT, key STRING, value STRING, "
+    f"measures STRUCT<{', '.join(n + (': INT' if kind == 'int' else ': STRING') for n, kind in RECORD_FIELDS[1:])}>, run STRING"
+)
+HANDLED_DDL = "request_id BIGINT, run STRING"
+PROBLEMS_DDL = "request_id BIGINT, perimetre STRING, window_end TIMESTAMP, status INT, problem STRING, run STRING"
+
+
+def publish_revisions(spark: SparkSession, responses_table: DataFrame, series: DataFrame, target: str) -> DataFrame:
+    """Publish every record of the responses that ``target`` has not handled yet, and again where one was corrected.
+
+    The messages, the responses handled and those with an error, an empty or a
+    short page are appended below ``target``.  As with the hourly publisher, a
+    run counts once its name is in ``runs``, so a stopped run is repeated
+    whole.  Returns all published messages.
+    """
+    session.prepare(spark)
+    tables = {"messages": REVISIONS_DDL, "handled": HANDLED_DDL, "problems": PROBLEMS_DDL}
+    for name, ddl in tables.items():
+        spark.createDataFrame([], ddl).write.mode("ignore").partitionBy("run").parquet(f"{target}/{name}")
+    spark.createDataFrame([], "run STRING").write.mode("ignore").parquet(f"{target}/runs")
+
+    def stored(name: str) -> DataFrame:
+        ended = spark.read.schema("run STRING").parquet(f"{target}/runs")
+        return spark.read.schema(tables[name]).parquet(f"{target}/{name}").join(F.broadcast(ended), "run", "left_semi")
+
+    new = responses_table.join(stored("handled").select("request_id"), "request_id", "left_anti")
+    latest = F.max(F.struct("revision", "measures"))
+    last = stored("messages").groupBy("perimetre", "event_time").agg(latest.alias("_l")).select("perimetre", "event_time", "_l.*")
+    run = uuid.uuid4().hex
+    fresh = {
+        "messages": responses.record_revisions(new, series, last),
+        "problems": responses.status_report(new).where("problem IN ('error', 'malformed', 'empty', 'short')"),
+        "handled": new.select("request_id"),
+    }
+    for name, rows in fresh.items():
+        rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{target}/{name}")
+    spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{target}/runs")
+    return stored("messages").drop("run", "measures")
+
+
+def hourly_publisher(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish each area's readings from all responses, late and corrected ones included.
+
+    Without a ``target`` the messages go to a new one in the shared work folder.
+    """
+    target = target or session.new_work_dir(spark, "revisions")
+    return publish_revisions(spark, _responses(spark, folder), common.series(spark, folder), target)

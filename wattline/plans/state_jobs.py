@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from wattline import session
 from wattline.functions import timeops
 from wattline.operators import changelog, encode, records
 from wattline.plans import common
+from wattline.sinks import bulk_requests, document_index
 from wattline.streaming import ingest
 
 INCREMENT_CUTOFF = "2024-03-31T02:00:00Z"
@@ -25,9 +28,15 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encode.encode_documents(common.decoded_messages(spark, folder))
 
 
-def index_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the index, one document per area and instant with its newest version; return the table."""
-    return common.written(encode.index_documents(common.state_rows(spark, folder)), "index")
+def index_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge one document per area and instant into the index at ``target``; return the index.
+
+    A stored document stays where its version is higher.  Without a ``target``
+    the index is a new one in the shared work folder.
+    """
+    target = target or session.new_work_dir(spark, "index")
+    documents = encode.index_documents(common.state_rows(spark, folder), keep=["event_time"])
+    return document_index.merge_documents(spark, documents, target, f"{target}-staging/{uuid.uuid4().hex}")
 
 
 def format_local_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +68,10 @@ def upsert_state_table(spark: SparkSession, folder: str, split: str = MERGE_SPLI
     for name, part in (("earlier", decoded.where(before)), ("later", decoded.where(~before))):
         ingest.merge_into_state(spark, targets.state, changelog.with_seq(part), f"{targets.staging}/{name}")
     return ingest.state_view(spark, targets)
+
+
+def bulk_index_requests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the document index as bulk-request files to ``target``, by default a new folder; return what they hold."""
+    target = target or session.new_work_dir(spark, "bulk-requests")
+    bulk_requests.write_bulk_files(encode.index_documents(common.state_rows(spark, folder)), target)
+    return bulk_requests.read_bulk_files(spark, target)

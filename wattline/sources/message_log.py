@@ -10,11 +10,11 @@ checkpoint either way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline.schema import LOG_SCHEMA_DDL
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
+HEADERS_DDL = "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
 
 
 def read_message_stream(
@@ -22,22 +22,16 @@ def read_message_stream(
     location: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    headers: bool = False,
     **options: str,
 ) -> DataFrame:
-    """The log as a streaming DataFrame, from the earliest offset, without end."""
+    """The log as a streaming DataFrame, from the earliest offset, without end; ``headers`` adds the message headers."""
+    columns = [*LOG_COLUMNS, "headers"] if headers else LOG_COLUMNS
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", location).option("startingOffsets", "earliest")
-        raw = reader.options(**options).load()
-        return raw.select(
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            F.col("timestampType").alias("timestamp_type"),
-            "key",
-            "value",
-        )
-    reader = spark.readStream.schema(LOG_SCHEMA_DDL).options(**options)
+        raw = reader.option("includeHeaders", headers).options(**options).load()
+        return raw.withColumnRenamed("timestampType", "timestamp_type").select(*columns)
+    reader = spark.readStream.schema(f"{LOG_SCHEMA_DDL}, {HEADERS_DDL}" if headers else LOG_SCHEMA_DDL).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location).select(*LOG_COLUMNS)
+    return reader.parquet(location).select(*columns)

@@ -122,8 +122,7 @@ class IngestBatch:
 
     def _staging(self, batch_id: int) -> str:
         """The batch's own folder; a replay is another query and so never finds an old one."""
-        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
-        return os.path.join(self.targets.staging, f"{query}-{batch_id}")
+        return batch_staging(self.spark, self.targets.staging, batch_id)
 
     def _merge_state(self, decoded: DataFrame, batch_id: int, staging: str) -> DataFrame:
         incoming = changelog.with_seq(records.decoded_messages(decoded))
@@ -139,12 +138,19 @@ class IngestBatch:
         _overwrite_days(encode.index_documents(merged, keep=[DAY]), self.targets.index)
 
 
+def batch_staging(spark: SparkSession, root: str, batch_id: int) -> str:
+    """The staging folder of a micro-batch of the running query."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return os.path.join(root, f"{query}-{batch_id}")
+
+
 def merge_into_state(
     spark: SparkSession,
     state_path: str,
     incoming: DataFrame,
     staging: str,
     write: Callable[[DataFrame], None] | None = None,
+    schema: StructType = STATE_TABLE_SCHEMA,
 ) -> DataFrame:
     """Merge state-shaped rows into the day-partitioned state table at ``state_path``.
 
@@ -156,21 +162,25 @@ def merge_into_state(
     A complete staged copy means that a former attempt of the same batch may
     have stopped while it replaced those days.  The copy is then written
     again as it is, since days missing from the table can't be merged.
+
+    ``schema`` is that of the table, its ``day`` last; stored rows lack the
+    columns that were added since, and hold null there.
     """
+    columns = schema.names[:-1]
     write = write or (lambda df: _overwrite_days(df, state_path))
     if session.path_exists(spark, f"{staging}/_SUCCESS"):
-        staged = spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
+        staged = spark.read.schema(schema).parquet(staging)
         write(staged)
         return staged
     touched = incoming.select(F.to_date("event_time").alias(DAY)).distinct()
-    stored = spark.read.schema(STATE_TABLE_SCHEMA).parquet(state_path).join(touched, DAY, "left_semi")
-    merged = changelog.merge_state(stored, incoming).withColumn(DAY, F.to_date("event_time"))
+    stored = spark.read.schema(schema).parquet(state_path).join(touched, DAY, "left_semi")
+    merged = changelog.merge_state(stored, incoming, columns=columns).withColumn(DAY, F.to_date("event_time"))
     # Range partitioning by day keeps each task on few day folders, so a
     # day is written as few files however many areas it holds.
-    merged.select(*STATE_COLUMNS, DAY).repartitionByRange(DAY, "perimetre", "event_time").write.mode(
+    merged.select(*columns, DAY).repartitionByRange(DAY, "perimetre", "event_time").write.mode(
         "overwrite"
     ).parquet(staging)
-    staged = spark.read.schema(STATE_TABLE_SCHEMA).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
     write(staged)
     return staged
 

@@ -58,7 +58,14 @@ def stream_latest(
     spark.createDataFrame([], ingest.STATE_TABLE_SCHEMA).write.mode("ignore").partitionBy(ingest.DAY).parquet(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ingest.merge_into_state(spark, table, batch, f"{table}-staging/batch-{batch_id}")
+        staging = ingest.batch_staging(spark, f"{table}-staging", batch_id)
+        resumed = session.path_exists(spark, f"{staging}/_SUCCESS")
+        if resumed:
+            # The staged copy stands for the batch, yet its input must be read, or the aggregation has no state to commit.
+            batch.write.format("noop").mode("overwrite").save()
+        ingest.merge_into_state(spark, table, batch, staging)
+        if not resumed:
+            session.remove_own(spark, staging)
 
     q = (
         latest.writeStream.outputMode("update")
