@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.llm.common import with_batch_columns
+from wattline.llm.common import hash_sample, with_batch_columns
 
 STEPS = 64
 UNITS = 8
@@ -178,14 +178,13 @@ def _slopes(model: LanguageModel, windows: np.ndarray, lengths: np.ndarray, targ
 
 
 def fit_on_sample(labelled: DataFrame, max_texts: int = 5_000) -> LanguageModel | None:
-    """Train on at most ``max_texts`` whole texts with a ``lang``, chosen by a hash of ``doc_id``; None without any."""
-    chosen = (
-        labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
-        .select("text", "lang", F.xxhash64("doc_id").alias("_order"))
-        .orderBy("_order")
-        .limit(max_texts)
-        .toPandas()
-    )
+    """Train on at most ``max_texts`` whole texts with a ``lang``, chosen by a hash of ``doc_id``; None without any.
+
+    Repeated documents of one id count once, as the one with the greatest language and text.
+    """
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
+    sampled = hash_sample(usable, "doc_id", max_texts).groupBy("doc_id").agg(F.max(F.struct("lang", "text")).alias("_best"))
+    chosen = sampled.orderBy("doc_id").select("_best.*").toPandas()
     return fit(chosen["text"].tolist(), chosen["lang"].tolist()) if len(chosen) else None
 
 

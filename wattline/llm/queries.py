@@ -109,7 +109,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.coalesce(crc_fold("doc_id", 5) == 0, F.lit(False))
     labels = read_table(spark, folder, "labels").where(crc_fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit_on_sample(docs.join(labels, "doc_id"), "toxic")
+    model = toxicity.fit_on_sample(docs, labels, "toxic")
     scored = toxicity.score_texts(docs, model, "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

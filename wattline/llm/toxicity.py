@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.llm.common import with_batch_columns
+from wattline.llm.common import hash_sample, with_batch_columns
 
 LENGTHS = (4, 5, 6)
 BITS = 20
@@ -116,16 +116,16 @@ def _logistic(rows, cols, scale, labels, bias, steps, penalty=1e-3, rate=0.05):
     return params[:-1], float(params[-1])
 
 
-def fit_on_sample(labelled: DataFrame, label: str, max_texts: int = 12_000) -> ToxicityModel:
-    """Fit on at most ``max_texts`` whole labelled texts, chosen by a hash of ``doc_id``."""
-    chosen = (
-        labelled.where(F.col(label).isin(0, 1))
-        .select("text", F.col(label).alias("label"), F.xxhash64("doc_id").alias("_order"))
-        .orderBy("_order")
-        .limit(max_texts)
-        .toPandas()
-    )
-    return fit(chosen["text"].tolist(), chosen["label"].to_numpy())
+def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, max_texts: int = 12_000) -> ToxicityModel:
+    """Fit on at most ``max_texts`` whole labelled texts, chosen by a hash of ``doc_id``.
+
+    The labels alone decide which texts are read.  Repeated labels or
+    documents of one id count once, with the greater label and text.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("_label"))
+    chosen = docs.join(F.broadcast(hash_sample(known, "doc_id", max_texts)), "doc_id")
+    rows = chosen.groupBy("doc_id").agg(F.max("text").alias("text"), F.any_value("_label").alias("_label")).orderBy("doc_id").toPandas()
+    return fit(rows["text"].tolist(), rows["_label"].to_numpy())
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
