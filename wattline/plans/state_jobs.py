@@ -11,11 +11,12 @@ from wattline import session
 from wattline.functions import timeops
 from wattline.operators import changelog, encode, records
 from wattline.plans import common
-from wattline.sinks import bulk_requests, document_index
+from wattline.sinks import bulk_requests, document_index, state_buckets
 from wattline.streaming import ingest
 
 INCREMENT_CUTOFF = "2024-03-31T02:00:00Z"
 MERGE_SPLIT = "2024-07-01T00:00:00Z"
+BUCKET_SPLIT = "2024-12-01T00:00:00Z"
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +71,22 @@ def upsert_state_table(spark: SparkSession, folder: str, split: str = MERGE_SPLI
     return ingest.state_view(spark, targets)
 
 
+def bucketed_state_table(
+    spark: SparkSession, folder: str, split: str = BUCKET_SPLIT, buckets: int = 16, target: str | None = None
+) -> DataFrame:
+    """Store the state before ``split`` in buckets by day and area, merge every later message, and report what that rewrote.
+
+    Without a ``target`` the table is a new one in the shared work folder.
+    """
+    target = target or session.new_work_dir(spark, "buckets")
+    rows = changelog.with_seq(common.decoded_messages(spark, folder))
+    before = F.col("seq_ts") < F.to_timestamp(F.lit(split))
+    run = f"{target}-staging/{uuid.uuid4().hex}"
+    state_buckets.merge_into_buckets(spark, rows.where(before), target, f"{run}/earlier", buckets)
+    winners = state_buckets.merge_into_buckets(spark, rows.where(~before), target, f"{run}/later", buckets)
+    return state_buckets.merge_report(state_buckets.read_buckets(spark, target), winners)
+
+
 def bulk_index_requests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the document index as bulk-request files to ``target``, by default a new folder; return what they hold."""
     target = target or session.new_work_dir(spark, "bulk-requests")

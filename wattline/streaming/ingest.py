@@ -193,12 +193,13 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     retry: RetryPolicy | None = None,
+    sink: type[IngestBatch] = IngestBatch,
 ) -> StreamingQuery:
     """Start the ingest: the state table is created first, then every micro-batch fans out to the sinks."""
     spark = stream.sparkSession
     session.prepare(spark)
     ensure_state_table(spark, targets)
-    writer = stream.writeStream.foreachBatch(IngestBatch(spark, series, targets, retry)).option(
+    writer = stream.writeStream.foreachBatch(sink(spark, series, targets, retry)).option(
         "checkpointLocation", checkpoint
     )
     if processing_time:
