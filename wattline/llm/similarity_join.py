@@ -31,9 +31,9 @@ from wattline.llm.common import blocks, broadcast_if_small, materialize, with_ba
 
 WORDS = 5
 CELLS = 256
-COST_CELLS = 1 << 18
+COST_CELLS = 1 << 21
 COST_PARTS = 64
-MEMBER = pa.struct([("key", pa.binary()), ("n", pa.int64()), ("early", pa.bool_())])
+MEMBER = pa.struct([("key", pa.binary()), ("n", pa.int64()), ("place", pa.int32())])
 DOCUMENTS_PER_BUCKET = 2_000
 BAND = 1.34  # a little over 4/3, so that rounding never parts similar sizes
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,7 +101,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in blocks([t for t in map(_normal, batch.column("text").to_pylist()) if t]):
             counts += np.bincount(_cost_cell(_grams(texts)[0]), minlength=COST_CELLS)
-    parts = [c.tobytes() for c in np.split(counts, COST_PARTS)]
+    parts = [c.tobytes() for c in np.split(counts.astype(np.int32), COST_PARTS)]
     yield pa.RecordBatch.from_arrays([pa.array(range(COST_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
 
@@ -110,7 +110,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["part", "counts"]
     )
@@ -127,24 +127,24 @@ def _costs(docs: DataFrame) -> np.ndarray:
 
 
 def _cheapest(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(which elements to index, whether each is early enough for the smaller set of a similar pair)."""
+    """(which elements to index, how many elements of its set come before each)."""
     order = np.lexsort((hashes, costs[_cost_cell(hashes)], owner))
     place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     kept = 4 * place <= sizes[owner]
-    return order[kept], (7 * place <= sizes[owner])[kept]
+    return order[kept], place[kept].astype(np.int32)
 
 
 def _segments(texts: list[bytes], costs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(sizes, counts by cell, indexed segments, their texts, early ones) of normalised texts."""
+    """(sizes, counts by cell, indexed segments, their texts, their places) of normalised texts."""
     parts, first = [], 0
     for block in blocks(texts):
         hashes, offsets = shingles(block)
         sizes = np.diff(offsets)
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        kept, early = _cheapest(hashes, owner, sizes, costs)
+        kept, place = _cheapest(hashes, owner, sizes, costs)
         cells = np.bincount(owner * CELLS + (hashes >> np.uint64(56)).astype(np.int64), minlength=len(sizes) * CELLS)
         cells = np.minimum(cells, 255).astype(np.uint8).reshape(-1, CELLS)
-        parts.append((sizes, cells, hashes[kept], owner[kept] + first, early))
+        parts.append((sizes, cells, hashes[kept], owner[kept] + first, place))
         first += len(block)
     return tuple(np.concatenate(p) for p in zip(*parts))
 
@@ -161,7 +161,7 @@ def _index(buckets: int, costs: np.ndarray):
             if not texts:
                 continue
             keys = np.frombuffer(b"".join(_keys(texts).to_pylist()), "V16")
-            sizes, cells, signature, of, early = _segments(texts, costs)
+            sizes, cells, signature, of, place = _segments(texts, costs)
             bucket = (signature % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -171,11 +171,11 @@ def _index(buckets: int, costs: np.ndarray):
                 part, here = order[cuts[b] : cuts[b + 1]], np.flatnonzero(home == b)
                 used, local = np.unique(of[part], return_inverse=True)
                 rows.append(
-                    (b, signature[part].tobytes(), local.astype(np.uint32).tobytes(), early[part].tobytes(),
+                    (b, signature[part].tobytes(), local.astype(np.uint32).tobytes(), place[part].tobytes(),
                      keys[used].tobytes(), sizes[used].astype(np.int32).tobytes(),
                      keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), cells[here].tobytes())
                 )
-            names = ["bucket", "signatures", "local", "early", "keys", "lengths", "counted", "sizes", "cells"]
+            names = ["bucket", "signatures", "local", "places", "keys", "lengths", "counted", "sizes", "cells"]
             kinds = [pa.int32(), *[pa.binary()] * 8]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
@@ -194,12 +194,13 @@ def _meet(table: pa.Table) -> pa.Table:
     length[found] = np.concatenate(read("lengths", np.int32))
     first = np.cumsum([0, *map(len, keys)])
     which = found[np.concatenate([i + f for i, f in zip(local, first)]).astype(np.int64)]
-    signature, early = np.concatenate(read("signatures", np.uint64)), np.concatenate(read("early", bool))
+    signature, place = np.concatenate(read("signatures", np.uint64)), np.concatenate(read("places", np.int32))
     order = np.lexsort((which, signature))
-    signature, which, early = signature[order], which[order], early[order]
+    signature, which, place = signature[order], which[order], place[order]
     new = np.ones(len(order), bool)
     new[1:] = (signature[1:] != signature[:-1]) | (which[1:] != which[:-1])
-    signature, which, early = signature[new], which[new], early[new]
+    signature, which, place = signature[new], which[new], place[new]
+    early = 7 * place.astype(np.int64) <= length[which]
     starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(signature) else np.zeros(0, int)
     ends = np.append(starts[1:], len(signature))
     meetings = np.bincount(which, np.repeat(ends - starts, ends - starts), minlength=len(key))
@@ -207,12 +208,12 @@ def _meet(table: pa.Table) -> pa.Table:
     for a, b in zip(starts, ends):
         if b - a > 1 and early[a:b].any():
             group = which[a:b].tobytes()
-            met[group] = met.get(group, False) | early[a:b]
+            met[group] = np.minimum(met.get(group, place[a:b]), place[a:b])
     members, centres = [], []
-    for group, soon in met.items():
+    for group, places in met.items():
         at = np.frombuffer(group, which.dtype)
-        members.append([{"key": key[i].tobytes(), "n": n, "early": e} for i, n, e in zip(at, length[at].tolist(), soon.tolist())])
-        centres.append(key[at[np.where(soon, meetings[at], -1).argmax()]].tobytes())
+        members.append([{"key": key[i].tobytes(), "n": n, "place": p} for i, n, p in zip(at, length[at].tolist(), places.tolist())])
+        centres.append(key[at[np.where(7 * places.astype(np.int64) <= length[at], meetings[at], -1).argmax()]].tobytes())
     counted, at = _distinct(np.concatenate(read("counted", "V16")))
     sizes, cells = np.zeros(len(counted), np.int64), np.zeros((len(counted), CELLS), np.uint8)
     sizes[at] = np.concatenate(read("sizes", np.int32))
@@ -309,9 +310,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = _with_key(docs.select("text"), "key")
     buckets = 1 + docs.count() // DOCUMENTS_PER_BUCKET
     index = docs.select("text").mapInArrow(
-        _index(buckets, _costs(docs)), "bucket int, signatures binary, local binary, early binary, keys binary, lengths binary, counted binary, sizes binary, cells binary",
+        _index(buckets, _costs(docs)), "bucket int, signatures binary, local binary, places binary, keys binary, lengths binary, counted binary, sizes binary, cells binary",
     )
-    met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<struct<key: binary, n: long, early: boolean>>, key binary, n_shingles long, cells binary"), "shared-segments")
+    met = materialize(index.groupBy("bucket").applyInArrow(_meet, "members array<struct<key: binary, n: long, place: int>>, key binary, n_shingles long, cells binary"), "shared-segments")
     groups = met.where("n_shingles IS NULL").select("members", F.col("key").alias("centre"))
     counted = met.where("n_shingles IS NOT NULL").select("key", "n_shingles", "cells")
     middle = F.filter("members", lambda m: m["key"] == F.col("centre"))[0]["n"]
@@ -344,18 +345,23 @@ def _with_key(docs: DataFrame, name: str) -> DataFrame:
 
 
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a < b) of one group that are in different components so far and whose smaller set holds the segment early.
+    """Pairs (a < b) of one group that are in different components so far and may be similar.
 
+    Sets of sizes m and n that first meet after i and j elements share at most
+    m - i and n - j.  Both must reach 3 (m + n) / 7.  As all sets have one order,
+    the members of a group have their smallest places at the same segment.
     Similar sets differ in size by a third at most, so a set meets those of its
     own size band and of the next one only.
     """
-    rows = groups.distinct().withColumn("g", F.xxhash64("members")).select("g", F.inline("members"))
+    members = groups.select(F.xxhash64("members.key").alias("g"), F.inline("members"))
+    rows = members.groupBy("g", "key", "n").agg(F.min("place").alias("place"))
     labelled = rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     mixed = labelled.groupBy("g").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     left = materialize(labelled.join(mixed.select("g"), "g", "left_semi"), "mixed-groups")
     band = F.floor(F.log(BAND, "n"))
-    small = left.where("early").select("*", F.explode(F.array(band, band + 1)).alias("band")).alias("s")
+    small = left.where("7 * place <= n").select("*", F.explode(F.array(band, band + 1)).alias("band")).alias("s")
     large = left.withColumn("band", band).alias("l")
-    ordered = F.expr("(s.n < l.n OR (s.n = l.n AND l.early AND s.key < l.key)) AND 4 * s.n >= 3 * l.n AND s.label != l.label")
-    met = small.join(large, (F.col("s.g") == F.col("l.g")) & (F.col("s.band") == F.col("l.band")) & ordered)
+    ordered = F.expr("(s.n < l.n OR (s.n = l.n AND s.key < l.key)) AND s.label != l.label")
+    enough = F.expr("7 * s.place <= 4 * s.n - 3 * l.n AND 7 * l.place <= 4 * l.n - 3 * s.n")
+    met = small.join(large, (F.col("s.g") == F.col("l.g")) & (F.col("s.band") == F.col("l.band")) & ordered & enough)
     return met.select(F.least("s.key", "l.key").alias("a"), F.greatest("s.key", "l.key").alias("b")).distinct()
