@@ -69,7 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to."""
-    return similarity_join.similar_groups(documents(spark, folder).select("doc_id", "text")).drop("text", "component_key")
+    docs = documents(spark, folder).select("doc_id", "text")
+    return similarity_join.similar_groups(docs, drop=("text",)).drop("component_key")
 
 
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,7 +152,9 @@ def _segments(texts: list[bytes], costs: np.ndarray) -> tuple[np.ndarray, ...]:
 def _index(buckets: int, costs: np.ndarray):
     """The indexed segments of each batch, packed by bucket, so that a row carries thousands of them.
 
-    Texts with equal words count once in a batch.
+    Texts with equal words count once in a batch.  A segment travels as 32 of
+    its bits beside its bucket and a text as half of its key: two that agree
+    there by chance only add candidates, which are compared exactly.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,14 +167,15 @@ def _index(buckets: int, costs: np.ndarray):
             bucket = (signature % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            home = keys.view("<u8").reshape(-1, 2)[:, 0] % np.uint64(buckets)
+            halves = keys.view("<u8").reshape(-1, 2)
+            home = halves[:, 0] % np.uint64(buckets)
             rows = []
             for b in np.union1d(bucket, home.astype(np.int64)).tolist():
                 part, here = order[cuts[b] : cuts[b + 1]], np.flatnonzero(home == b)
                 used, local = np.unique(of[part], return_inverse=True)
                 rows.append(
-                    (b, signature[part].tobytes(), local.astype(np.uint32).tobytes(), place[part].tobytes(),
-                     keys[used].tobytes(), sizes[used].astype(np.int32).tobytes(),
+                    (b, (signature[part] >> np.uint64(32)).astype(np.uint32).tobytes(), local.astype(np.uint32).tobytes(), place[part].tobytes(),
+                     halves[used, 1].tobytes(), sizes[used].astype(np.int32).tobytes(),
                      keys[here].tobytes(), sizes[here].astype(np.int32).tobytes(), cells[here].tobytes())
                 )
             names = ["bucket", "signatures", "local", "places", "keys", "lengths", "counted", "sizes", "cells"]
@@ -183,19 +186,20 @@ def _index(buckets: int, costs: np.ndarray):
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """Of one bucket: the distinct groups of keys that share a segment, each with its centre, and the size of each counted set.
+    """Of one bucket: the distinct groups of half keys that share a segment, each with its centre, and the size of each counted set.
 
     A group in which no one holds the segment early has no similar pair.
     """
     read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-    local, keys = read("local", np.uint32), read("keys", "V16")
-    key, found = _distinct(np.concatenate(keys))
-    length = np.zeros(len(key), np.int64)
-    length[found] = np.concatenate(read("lengths", np.int32))
+    local, keys = read("local", np.uint32), read("keys", np.uint64)
+    sized = np.stack([np.concatenate(keys), np.concatenate(read("lengths", np.int32)).astype(np.uint64)], 1)
+    texts, found = _distinct(sized.view("V16").ravel())
+    key, length = np.split(texts.view(np.uint64).reshape(-1, 2), 2, 1)
+    key, length = key.ravel(), length.ravel().astype(np.int64)
     first = np.cumsum([0, *map(len, keys)])
     which = found[np.concatenate([i + f for i, f in zip(local, first)]).astype(np.int64)]
-    signature, place = np.concatenate(read("signatures", np.uint64)), np.concatenate(read("places", np.int32))
-    order = np.lexsort((which, signature))
+    signature, place = np.concatenate(read("signatures", np.uint32)), np.concatenate(read("places", np.int32))
+    order = np.lexsort((place, which, signature))
     signature, which, place = signature[order], which[order], place[order]
     new = np.ones(len(order), bool)
     new[1:] = (signature[1:] != signature[:-1]) | (which[1:] != which[:-1])
@@ -264,10 +268,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "set"])
 
 
+def _half(column: str) -> Column:
+    """The second half of a key, by which the index names a text."""
+    return F.substring(column, 9, 8)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, counted: DataFrame) -> DataFrame:
-    """Those of the (a, b) pairs of keys that are similar, by their whole sets."""
-    outline = lambda x: counted.select(*[F.col(c).alias(n) for c, n in (("key", x), ("n_shingles", f"n_{x}"), ("cells", f"cells_{x}"))])
-    near = pairs.distinct().join(outline("a"), "a").join(outline("b"), "b").mapInArrow(_close, "a binary, b binary")
+    """The pairs (a, b) of keys that are similar, by their whole sets, among those with the given pairs of half keys."""
+    outline = lambda x: counted.select(
+        _half("key").alias(f"half_{x}"), F.col("key").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("cells").alias(f"cells_{x}")
+    )
+    halves = pairs.distinct().toDF("half_a", "half_b")
+    near = halves.join(outline("a"), "half_a").join(outline("b"), "half_b").drop("half_a", "half_b").mapInArrow(_close, "a binary, b binary")
     pairs = materialize(near, "candidate-pairs")
     needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidate-keys")
     chosen = texts.join(broadcast_if_small(needed), "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
@@ -295,7 +307,7 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``component_key`` to documents with ``doc_id`` and ``text``.
 
     ``n_shingles`` is the number of distinct word n-grams, ``component_id``
@@ -304,9 +316,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     digest of one of its texts, which tells groups apart whose documents have
     null or equal ids.  Equal word sequences are compared once.  A null or empty
     text, or one without words, has 0 n-grams and no key and stays alone.
+    Columns named in ``drop`` are left out of the result; without ``text``, no
+    text has to travel to its group's id.
     """
-    keep = [c for c in docs.columns if c not in ("n_shingles", "component_id", "component_key")]
-    keyed = _with_key(docs.select(*keep), "_key")
+    own = ("n_shingles", "component_id", "component_key")
+    keep = [c for c in docs.columns if c not in (*own, *drop)]
+    keyed = _with_key(docs.select(*dict.fromkeys([*keep, "text"])), "_key", drop)
     texts = _with_key(docs.select("text"), "key")
     buckets = 1 + docs.count() // DOCUMENTS_PER_BUCKET
     index = docs.select("text").mapInArrow(
@@ -339,9 +354,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_key(docs: DataFrame, name: str) -> DataFrame:
+def _with_key(docs: DataFrame, name: str, drop: tuple[str, ...] = ()) -> DataFrame:
     field = T.StructField(name, T.BinaryType())
-    return with_batch_columns(docs, [field], lambda b: [_keys([_normal(t) for t in b.column("text").to_pylist()])])
+    return with_batch_columns(docs, [field], lambda b: [_keys([_normal(t) for t in b.column("text").to_pylist()])], drop)
 
 
 def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
@@ -355,7 +370,7 @@ def _apart(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """
     members = groups.select(F.xxhash64("members.key").alias("g"), F.inline("members"))
     rows = members.groupBy("g", "key", "n").agg(F.min("place").alias("place"))
-    labelled = rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    labelled = rows.join(labels.select(_half("key").alias("key"), _half("label").alias("label")), "key", "left").withColumn("label", F.coalesce("label", "key"))
     mixed = labelled.groupBy("g").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     left = materialize(labelled.join(mixed.select("g"), "g", "left_semi"), "mixed-groups")
     band = F.floor(F.log(BAND, "n"))
