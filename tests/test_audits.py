@@ -16,6 +16,7 @@ AUDITS = [
     "late_arrival_profile",
     "duplicate_message_report",
     "out_of_order_timestamps",
+    "live_data_accuracy",
     "order_by_time",
 ]
 

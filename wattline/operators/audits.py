@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import ordered, timeops
 from wattline.operators.records import with_area
+from wattline.schema import INT_MEASURES
 
 
 def key_collision_audit(decoded: DataFrame) -> DataFrame:
@@ -145,3 +146,26 @@ def out_of_order_timestamps(log: DataFrame) -> DataFrame:
     return scanned.where(F.col("timestamp") < F.col("_max_before")).select(
         "topic", "partition", "offset", "timestamp", behind.alias("behind_us")
     )
+
+
+def live_accuracy(decoded: DataFrame) -> DataFrame:
+    """How far the first published value of each integer measure was from the latest one, per area.
+
+    ``readings`` have the measure in their first and their last message,
+    ``changed`` of them with another value; ``filled_later`` ones lack it in
+    the first message only.  A reading published once counts as unchanged.
+    """
+    order = F.struct("timestamp", "partition", "offset", *INT_MEASURES)
+    ends = decoded.groupBy("perimetre", "event_time").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    measures = [
+        F.struct(F.lit(m).alias("measure"), F.col(f"first.{m}").cast("long").alias("was"), F.col(f"last.{m}").cast("long").alias("is"))
+        for m in INT_MEASURES
+    ]
+    change = F.col("is") - F.col("was")
+    return ends.select("perimetre", F.inline(F.array(*measures))).groupBy("perimetre", "measure").agg(
+        F.count(change).alias("readings"),
+        F.count_if(change != 0).alias("changed"),
+        F.avg(change).alias("mean_change"),
+        F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.count_if(F.col("was").isNull() & F.col("is").isNotNull()).alias("filled_later"),
+    )

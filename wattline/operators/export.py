@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import numbers, timeops
 from wattline.operators.records import with_area
-from wattline.schema import EXPORT_COLUMNS, EXPORT_EXTRA, FIELD_NAMES, INT_MEASURES, RECORD_FIELDS
+from wattline.schema import EXPORT_COLUMNS, EXPORT_EXTRA, FIELD_NAMES, INT_MEASURES, MEASURES, RECORD_FIELDS
 
 
 def exclude_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -90,28 +90,69 @@ def record_json(label: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def backfill_messages(lines: DataFrame, series: DataFrame, now: Column) -> DataFrame:
-    """Keyed JSON messages for every settled, valid export line, in ascending time.
+def settled_lines(lines: DataFrame, series: DataFrame, now: Column) -> DataFrame:
+    """Typed, valid export lines up to the cutoff, with their ``event_time`` and local ``label``.
 
     cutoff = ``now`` floored to the hour in the area's zone, minus one hour.
-    Repeated lines and several natures of one slot all stay.  The key and
-    the label carry the offset in force, so the autumn hour never collides.
+    The label carries the offset in force, so the autumn hour never collides.
     """
     typed = typed_export(lines).where(~F.col("_bad_number")).drop("_bad_number")
     timed = with_area(typed.withColumn("event_time", timeops.parse_offset_label(F.col("date_heure"))), series)
     settled = timed.where(
         F.col("event_time").isNotNull() & (F.col("event_time") <= timeops.settlement_cutoff(now, F.col("_zone")))
     )
-    label = timeops.offset_label(F.col("event_time"), F.col("_zone"))
-    out = settled.select(
-        "perimetre",
-        "event_time",
-        F.concat(F.col("perimetre"), F.lit("|"), label).alias("key"),
-        record_json(label).alias("value"),
+    return settled.withColumn("label", timeops.offset_label(F.col("event_time"), F.col("_zone"))).drop("_zone")
+
+
+def _message_key() -> Column:
+    return F.concat(F.col("perimetre"), F.lit("|"), F.col("label"))
+
+
+def backfill_messages(lines: DataFrame, series: DataFrame, now: Column) -> DataFrame:
+    """Keyed JSON messages for every settled, valid export line, in ascending time.
+
+    Repeated lines and several natures of one slot all stay.
+    """
+    out = settled_lines(lines, series, now).select(
+        "perimetre", "event_time", _message_key().alias("key"), record_json(F.col("label")).alias("value")
     )
     return out.orderBy("event_time", "key")
 
 
+def settled_values(settled: DataFrame, state: DataFrame) -> DataFrame:
+    """Readings whose consolidated or final values differ from the state table's, or that it lacks.
+
+    ``settled`` comes from ``settled_lines``.  Where a reading has final lines,
+    only those count.  If its counting lines agree in every measure, null being
+    a value like others, ``outcome`` is ``publish`` and the row holds the
+    message; else it is ``conflict``, without one.
+    """
+    key, measures = ["perimetre", "event_time"], F.struct(*MEASURES)
+    ends = []
+    for nature in ("final", "consolidated"):
+        of = F.when(F.col("nature") == nature, measures)
+        ends += [F.min(of).alias(f"{nature}_low"), F.max(of).alias(f"{nature}_high")]
+    found = settled.where(F.col("nature").isin("final", "consolidated")).groupBy(*key).agg(F.max("label").alias("label"), *ends)
+    counting = found.select(
+        *key,
+        "label",
+        F.when(F.col("final_low").isNotNull(), "final").otherwise("consolidated").alias("nature"),
+        F.coalesce("final_low", "consolidated_low").alias("low"),
+        F.coalesce("final_high", "consolidated_high").alias("high"),
+    )
+    conflict = F.col("low") != F.col("high")
+    compared = counting.join(state.select(*key, measures.alias("stored")), key, "left")
+    different = compared.where(conflict | ~F.col("low").eqNullSafe(F.col("stored")))
+    rows = different.select(*key, "label", "nature", conflict.alias("_conflict"), "low.*")
+    return rows.select(
+        *key,
+        "nature",
+        F.when(F.col("_conflict"), "conflict").otherwise("publish").alias("outcome"),
+        F.when(~F.col("_conflict"), _message_key()).alias("key"),
+        F.when(~F.col("_conflict"), record_json(F.col("label"))).alias("value"),
+    )
+
+
 def export_instants(lines: DataFrame, cutoff: Column) -> DataFrame:
     """Distinct (perimetre as written, instant) of export lines at or before ``cutoff``."""
     t = export_instant(lines)

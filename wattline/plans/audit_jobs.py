@@ -69,3 +69,8 @@ def order_by_time(spark: SparkSession, folder: str) -> DataFrame:
     order = ["event_time", "perimetre", "timestamp", "partition", "offset", "topic"]
     numbered = ordered.global_position(decoded, order)
     return numbered.select("topic", "partition", "offset", "perimetre", "event_time", "position")
+
+
+def live_data_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far first published values were from the latest ones, per area and measure."""
+    return audits.live_accuracy(common.decoded_messages(spark, folder))
