@@ -11,9 +11,10 @@ occurs.
 
 Documents that meet must also agree on how many elements lie in each of 256
 parts of the universe, up to what may differ.  The rest are compared exactly,
-first each with the centre of its segment's group, the member that meets most
-others, then those that are still in different components, so that a large
-group of copies costs a few comparisons a member.
+first each with the centre of its segment's group, then those that are still in
+different components, so that a large group of copies costs a few comparisons a
+member.  The centre is the first member that meets at least half as many others
+as any member does, so that most segments of a group agree on it.
 """
 
 from __future__ import annotations
@@ -217,7 +218,8 @@ def _meet(table: pa.Table) -> pa.Table:
     for group, places in met.items():
         at = np.frombuffer(group, which.dtype)
         members.append([{"key": key[i].tobytes(), "n": n, "place": p} for i, n, p in zip(at, length[at].tolist(), places.tolist())])
-        centres.append(key[at[np.where(7 * places.astype(np.int64) <= length[at], meetings[at], -1).argmax()]].tobytes())
+        met_by = np.where(7 * places.astype(np.int64) <= length[at], meetings[at], 0)
+        centres.append(key[at[(2 * met_by >= met_by.max()).argmax()]].tobytes())
     counted, at = _distinct(np.concatenate(read("counted", "V16")))
     sizes, cells = np.zeros(len(counted), np.int64), np.zeros((len(counted), CELLS), np.uint8)
     sizes[at] = np.concatenate(read("sizes", np.int32))
