@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.session import work_root
+from wattline.session import remove_own, work_root
 from wattline.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,6 +39,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` wrote in this run and that nothing reads any more."""
+    for table in tables:
+        for file in table.inputFiles()[:1]:
+            remove_own(table.sparkSession, file.rsplit("/", 1)[0])
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """Mark a written table for broadcast if it has few rows; else leave the join to Spark."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.llm.common import blocks, broadcast_if_small, materialize, with_batch_columns
+from wattline.llm.common import blocks, broadcast_if_small, discard, materialize, with_batch_columns
 
 WORDS = 5
 CELLS = 256
@@ -287,7 +287,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, counted: DataFrame) -> DataFra
     chosen = texts.join(broadcast_if_small(needed), "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text"))
     sets = materialize(chosen.mapInArrow(_sets, "key binary, set binary"), "candidate-sets")
     side = lambda name: sets.select(F.col("key").alias(name), F.col("set").alias(f"set_{name}"))
-    return materialize(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a binary, b binary"), "links")
+    links = materialize(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a binary, b binary"), "links")
+    discard(pairs, needed, sets)
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
