@@ -138,6 +138,17 @@ def test_removed_spans_are_all_repeated_bytes(docs):
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(d) if i not in gone)
 
 
+def test_short_strings_that_recur_send_nothing_to_the_sort():
+    rng = random.Random(7)
+    # Made-up texts: random letters around one phrase that is much shorter than a passage.
+    letters = lambda n: bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz ", k=n))
+    texts = [b"".join(letters(90) + b"a phrase that everyone likes to repeat" for _ in range(6)) for _ in range(40)]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    found = list(repeated_passages._stretches(data, np.cumsum([len(t) for t in texts])))
+    anchors = np.concatenate([f[0] for f in found])
+    assert len(np.unique(anchors)) == len(anchors) > 40
+
+
 def test_tokens_equal_the_reference_encoder(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
