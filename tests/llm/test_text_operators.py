@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from wattline.llm import (
     top_scores,
     toxicity,
 )
+from wattline.llm.common import BATCH_BYTES, materialize
 
 SCHEMA = "doc_id long, text string, source string, size long, n_words string"
 
@@ -149,6 +151,17 @@ def test_short_strings_that_recur_send_nothing_to_the_sort():
     assert len(np.unique(anchors)) == len(anchors) > 40
 
 
+def _largest_batch(batches):
+    yield pa.RecordBatch.from_arrays([pa.array([max(b.nbytes for b in batches)], pa.int64())], ["size"])
+
+
+def test_written_tables_pass_through_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    long = spark.range(400, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    written = materialize(long.mapInArrow(_largest_batch, "size long"), "batch-sizes")
+    assert written.first()["size"] < 2 * BATCH_BYTES
+
+
 def test_tokens_equal_the_reference_encoder(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
