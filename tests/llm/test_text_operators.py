@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import corpus_pipeline
 from wattline.llm import (
@@ -28,7 +29,7 @@ from wattline.llm import (
     top_scores,
     toxicity,
 )
-from wattline.llm.common import BATCH_BYTES, materialize
+from wattline.llm.common import BATCH_BYTES, materialize, with_batch_columns
 
 SCHEMA = "doc_id long, text string, source string, size long, n_words string"
 
@@ -162,6 +163,13 @@ def test_written_tables_pass_through_python_in_small_batches(spark):
     assert written.first()["size"] < 2 * BATCH_BYTES
 
 
+def test_added_columns_are_computed_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    long = spark.range(400, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = with_batch_columns(long, [T.StructField("size", T.LongType())], lambda b: [[b.nbytes] * b.num_rows], drop=("text",))
+    assert sizes.agg(F.max("size")).first()[0] < 2 * BATCH_BYTES
+
+
 def test_tokens_equal_the_reference_encoder(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as lines:
