@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.plans import common, model_jobs
+from wattline.plans import common, model_jobs, state_jobs
 
 JOBS = [
     model_jobs.demand_forecast_model,
+    state_jobs.bucketed_state_table,
 ]
 
 

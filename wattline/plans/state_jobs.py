@@ -79,7 +79,8 @@ def bucketed_state_table(
     Without a ``target`` the table is a new one in the shared work folder.
     """
     target = target or session.new_work_dir(spark, "buckets")
-    rows = changelog.with_seq(common.decoded_messages(spark, folder))
+    # Both merges read the messages, so these are decoded once and stored.
+    rows = common.written(changelog.with_seq(common.decoded_messages(spark, folder)), "decoded")
     before = F.col("seq_ts") < F.to_timestamp(F.lit(split))
     run = f"{target}-staging/{uuid.uuid4().hex}"
     state_buckets.merge_into_buckets(spark, rows.where(before), target, f"{run}/earlier", buckets)
