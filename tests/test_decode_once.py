@@ -10,6 +10,7 @@ from wattline.plans import common, model_jobs, state_jobs
 JOBS = [
     model_jobs.demand_forecast_model,
     state_jobs.bucketed_state_table,
+    state_jobs.bulk_index_requests,
 ]
 
 

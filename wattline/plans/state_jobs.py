@@ -91,5 +91,7 @@ def bucketed_state_table(
 def bulk_index_requests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the document index as bulk-request files to ``target``, by default a new folder; return what they hold."""
     target = target or session.new_work_dir(spark, "bulk-requests")
-    bulk_requests.write_bulk_files(encode.index_documents(common.state_rows(spark, folder)), target)
+    # The longest document is looked for before any is written, so they are encoded once and stored.
+    documents = common.written(encode.index_documents(common.state_rows(spark, folder)), "documents")
+    bulk_requests.write_bulk_files(documents, target)
     return bulk_requests.read_bulk_files(spark, target)
