@@ -11,6 +11,7 @@ JOBS = [
     model_jobs.demand_forecast_model,
     state_jobs.bucketed_state_table,
     state_jobs.bulk_index_requests,
+    state_jobs.upsert_state_table,
 ]
 
 

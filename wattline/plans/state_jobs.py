@@ -61,7 +61,8 @@ def filter_increment(spark: SparkSession, folder: str, cutoff: str = INCREMENT_C
 
 def upsert_state_table(spark: SparkSession, folder: str, split: str = MERGE_SPLIT) -> DataFrame:
     """Write the state before ``split``, merge every later message into that table and read it back."""
-    decoded = common.decoded_messages(spark, folder)
+    # Both merges read their messages more than once, so these are decoded once and stored.
+    decoded = common.written(common.decoded_messages(spark, folder), "decoded")
     before = F.col("timestamp") < F.to_timestamp(F.lit(split))
     root = session.new_work_dir(spark, "upsert")
     targets = ingest.IngestTargets(root)
