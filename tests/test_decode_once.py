@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.plans import common, model_jobs, state_jobs
+from wattline.plans import audit_jobs, common, model_jobs, state_jobs
 
 JOBS = [
     model_jobs.demand_forecast_model,
     state_jobs.bucketed_state_table,
     state_jobs.bulk_index_requests,
     state_jobs.upsert_state_table,
+    audit_jobs.revision_deltas,
+    audit_jobs.order_by_time,
 ]
 
 

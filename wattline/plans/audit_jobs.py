@@ -33,7 +33,11 @@ def revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Each change of demand between consecutive revisions of a reading."""
-    return audits.revision_deltas(common.decoded_messages(spark, folder))
+    # Ordering reads its rows twice, so they are decoded once and stored.
+    demand = common.decoded_messages(spark, folder).select(
+        "perimetre", "event_time", "timestamp", "partition", "offset", "consommation"
+    )
+    return audits.revision_deltas(common.written(demand, "demand"))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +71,7 @@ def order_by_time(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", "perimetre", "event_time", "timestamp"
     )
     order = ["event_time", "perimetre", "timestamp", "partition", "offset", "topic"]
-    numbered = ordered.global_position(decoded, order)
+    numbered = ordered.global_position(common.written(decoded, "positions"), order)
     return numbered.select("topic", "partition", "offset", "perimetre", "event_time", "position")
 
 
