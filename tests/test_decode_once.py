@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.plans import audit_jobs, common, model_jobs, state_jobs
+from wattline.plans import audit_jobs, common, log_jobs, model_jobs, state_jobs
 
 JOBS = [
     model_jobs.demand_forecast_model,
@@ -14,6 +14,7 @@ JOBS = [
     state_jobs.upsert_state_table,
     audit_jobs.revision_deltas,
     audit_jobs.order_by_time,
+    log_jobs.reading_versions,
 ]
 
 

@@ -71,4 +71,5 @@ def to_local_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each reading with the period in which it was current."""
-    return changelog.reading_versions(common.decoded_messages(spark, folder))
+    # Ordering reads its rows twice, so they are decoded once and stored.
+    return changelog.reading_versions(common.written(common.decoded_messages(spark, folder), "decoded"))
