@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.functions import numbers
 from wattline.operators import records
 from wattline.schema import FIELD_NAMES
 
@@ -95,3 +96,12 @@ def test_fail_mode_stops_on_a_rejection(spark):
     good, _ = records.validate(decoded, on_error="fail")
     with pytest.raises(Exception):
         good.collect()
+
+
+def test_plain_numbers_read_as_by_the_full_pattern(spark):
+    texts = ["12", "-7.9", "+1e2", "1.", ".5", "", " 8 ", "-", "e5", "1e", "1-2", "99999999999", "1e999", "1d", "NaN", "0x1p3", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text STRING")
+    text = F.col("text")
+    read = df.select("text", numbers.int_from_text(text).alias("full"), numbers.int_from_text(text, numbers.are_plain([text])).alias("quick"))
+    assert read.where(~F.col("full").eqNullSafe(F.col("quick"))).collect() == []
+    assert read.where("quick IS NOT NULL").count() == 6
