@@ -38,6 +38,14 @@ def test_latest_rows_survive_a_stop(spark, small, tmp_path, monkeypatch, moment)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_latest_rows_of_a_batch_are_computed_once(spark, small, tmp_path, monkeypatch):
+    read_table(spark, small, "grid_log").repartition(1).write.parquet(str(tmp_path / "log"))
+    stored, merge = [], ingest.merge_into_state
+    monkeypatch.setattr(ingest, "merge_into_state", lambda spark, table, batch, staging: stored.append(batch.is_cached) or merge(spark, table, batch, staging))
+    views.stream_latest(spark, str(tmp_path / "log"), read_series(spark, small), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert stored and all(stored)
+
+
 def _message(offset: int, hour: int, version: str | None, **members) -> tuple:
     """A made-up message of one area."""
     record = {n: 1 for n in FIELD_NAMES} | {"date_heure": f"2024-01-15 {hour}:00:00+01:00"} | members

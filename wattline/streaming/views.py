@@ -60,10 +60,15 @@ def stream_latest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         staging = ingest.batch_staging(spark, f"{table}-staging", batch_id)
         resumed = session.path_exists(spark, f"{staging}/_SUCCESS")
-        if resumed:
-            # The staged copy stands for the batch, yet its input must be read, or the aggregation has no state to commit.
-            batch.write.format("noop").mode("overwrite").save()
-        ingest.merge_into_state(spark, table, batch, staging)
+        # The merge reads its rows more than once; each time, the messages would be decoded and aggregated again.
+        batch.persist()
+        try:
+            if resumed:
+                # The staged copy stands for the batch, yet its input must be read, or the aggregation has no state to commit.
+                batch.write.format("noop").mode("overwrite").save()
+            ingest.merge_into_state(spark, table, batch, staging)
+        finally:
+            batch.unpersist()
         if not resumed:
             session.remove_own(spark, staging)
 
