@@ -6,7 +6,7 @@ import shutil
 
 import pytest
 
-from wattline.operators import changelog
+from wattline.operators import changelog, records
 from wattline.plans import common
 from wattline.streaming import ingest
 
@@ -30,3 +30,23 @@ def test_stopped_commit_loses_no_row(spark, small, tmp_path):
     state = ingest.state_view(spark, targets)
     assert state.exceptAll(expected).isEmpty() and expected.exceptAll(state).isEmpty()
     decoded.unpersist()
+
+
+def test_merge_shuffles_stored_rows_once(spark, small, tmp_path, monkeypatch):
+    merges, latest_rows = [], changelog.latest_rows
+    monkeypatch.setattr(changelog, "latest_rows", lambda *args: merges.append(latest_rows(*args)) or merges[-1])
+    targets = ingest.IngestTargets(str(tmp_path / "sinks"))
+    ingest.ensure_state_table(spark, targets)
+    ingest.merge_into_state(spark, targets.state, changelog.with_seq(common.decoded_messages(spark, small)), f"{targets.staging}/0")
+    plan = merges[-1]._jdf.queryExecution().executedPlan().toString()
+    # The last exchange, first in the plan, already deals the rows as they are written.
+    assert next(line for line in plan.splitlines() if "Exchange" in line).count("rangepartitioning") == 1
+
+
+def test_only_rejected_rows_keep_their_text(spark, odd):
+    decoded = common.decoded_log(spark, odd)
+    kept = records.without_valid_text(decoded)
+    assert kept.columns == decoded.columns
+    assert kept.where("status = 'valid' AND value_text IS NOT NULL").isEmpty()
+    got, want = records.quarantine_rows(kept), records.quarantine_rows(decoded)
+    assert not want.isEmpty() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -94,7 +94,7 @@ class IngestBatch:
         self.retry = retry or RetryPolicy()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = records.decode_log(batch, self.series).persist()
+        decoded = records.without_valid_text(records.decode_log(batch, self.series)).persist()
         try:
             self._quarantine(decoded, batch_id)
             staging = self._staging(batch_id)
@@ -154,7 +154,7 @@ def merge_into_state(
 ) -> DataFrame:
     """Merge state-shaped rows into the day-partitioned state table at ``state_path``.
 
-    One aggregation over the stored rows of the touched days and the
+    One aggregation over the stored rows of the touched days and the latest
     incoming rows keeps the greatest sequence per key.  The result is staged
     first and then overwrites only the touched day partitions, so a retry
     converges on the same table and untouched days are never rewritten.
@@ -174,12 +174,13 @@ def merge_into_state(
         return staged
     touched = incoming.select(F.to_date("event_time").alias(DAY)).distinct()
     stored = spark.read.schema(schema).parquet(state_path).join(touched, DAY, "left_semi")
-    merged = changelog.merge_state(stored, incoming, columns=columns).withColumn(DAY, F.to_date("event_time"))
-    # Range partitioning by day keeps each task on few day folders, so a
-    # day is written as few files however many areas it holds.
-    merged.select(*columns, DAY).repartitionByRange(DAY, "perimetre", "event_time").write.mode(
-        "overwrite"
-    ).parquet(staging)
+    latest = changelog.latest_rows(incoming, changelog.STATE_KEY, columns).withColumn(DAY, F.to_date("event_time"))
+    # Ranges that begin with the day keep each task on few day folders, so a
+    # day is written as few files however many areas it holds.  Equal keys
+    # meet in one range, so stored rows are shuffled only once.
+    keys = [DAY, *changelog.STATE_KEY]
+    ranged = stored.select(*columns, DAY).unionByName(latest).repartitionByRange(*keys)
+    changelog.latest_rows(ranged, keys, [*columns, DAY]).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     write(staged)
     return staged
