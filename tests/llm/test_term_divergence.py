@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wattline.llm import term_divergence
@@ -67,6 +69,21 @@ def test_divergence_equals_a_plain_recount(spark, monkeypatch):
     assert set(map(tuple, term_divergence.source_divergence(docs).collect())) == want
 
 
+def test_rows_of_counts_do_not_grow_with_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(term_divergence, "TERMS_PER_SHARD", 2)
+    texts = [" ".join("abcdefghij"[int(d)] for d in str(i)) + " " + " ".join(f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst") for i in range(20)]
+    docs = spark.createDataFrame([("en", "ab"[i % 2], t) for i, t in enumerate(texts)], "lang string, source string, text string")
+    rows = term_divergence.kept_terms(docs).orderBy("lang", "shard").collect()
+    assert len(rows) > 2 * term_divergence.PARTS
+    slots = term_divergence._gather(rows, {r["lang"]: r["shards"] for r in rows})
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 20, "source": ["a", "b"] * 10, "text": [t.encode() for t in texts]})
+    (counted,) = term_divergence._recount(SimpleNamespace(value=slots))(iter([batch]))
+    assert counted.num_rows <= 2 * term_divergence.PARTS
+    found = sum(np.frombuffer(c, np.int64).sum() for c in counted.column("counts").to_pylist())
+    kept = {t for r in rows for t in r["terms"]}
+    assert found == sum(t.encode() in kept for text in texts for t in text.split())
+
+
 def test_no_documents_give_no_rows(spark):
     assert term_divergence.source_divergence(spark.createDataFrame([], SCHEMA)).isEmpty()
 
