@@ -97,6 +97,23 @@ def test_symbol_runs_are_rejected_at_every_length(spark):
     assert len(kept) >= 0.98 * 360
 
 
+def test_comparing_candidates_stores_no_more_than_their_texts(spark, monkeypatch):
+    stored, materialize = [], similarity_join.materialize
+
+    def measured(df, name):
+        table = materialize(df, name)
+        sizes = [F.octet_length(f.name) for f in table.schema.fields if f.dataType.simpleString() in ("string", "binary") and f.name != "key"]
+        if name.startswith("candidate") and sizes:
+            stored.append(table.select(F.coalesce(F.sum(sum(sizes)), F.lit(0))).first()[0])
+        return table
+
+    monkeypatch.setattr(similarity_join, "materialize", measured)
+    texts = [" ".join(f"w{(200 * i + k) % 997}" for k in range(200)) + end for i in range(5) for end in ("", " end")]
+    rows = similarity_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i // 2 * 2 for i in range(10)}
+    assert 0 < max(stored) <= sum(map(len, texts))
+
+
 def test_similar_groups_match_all_pairs(docs):
     def grams(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
